@@ -64,20 +64,20 @@ def wrong_typed(doc: Column, decoded: Column) -> Column:
     """True when any present, non-null field has the wrong JSON type.
 
     Integer fields need an integral number within 32 bits, price fields any
-    number, text fields a string.
+    number, text fields a string. Each field's JSON type is looked up once and
+    tested with a single expression, so the variant is not re-read per test.
     """
     checks = []
     for name in INTEGER_FIELDS:
-        kind = json_kind(doc, name)
-        checks.append(kind.isNotNull() & (kind != "VOID") & ((kind != "BIGINT") | decoded[name].isNull()))
+        kind = F.coalesce(json_kind(doc, name), F.lit("VOID"))
+        ok = F.when(kind == "VOID", True).when(kind == "BIGINT", decoded[name].isNotNull()).otherwise(False)
+        checks.append(~ok)
     for name in NUMBER_FIELDS:
-        kind = json_kind(doc, name)
-        checks.append(
-            kind.isNotNull() & (kind != "VOID") & ~((kind == "BIGINT") | (kind == "DOUBLE") | kind.startswith("DECIMAL"))
-        )
+        kind = F.coalesce(json_kind(doc, name), F.lit("VOID"))
+        checks.append(~kind.rlike(r"\A(VOID|BIGINT|DOUBLE|FLOAT|DECIMAL\(\d+,\d+\))\z"))
     for name in TEXT_FIELDS:
-        kind = json_kind(doc, name)
-        checks.append(kind.isNotNull() & (kind != "VOID") & (kind != "STRING"))
+        kind = F.coalesce(json_kind(doc, name), F.lit("VOID"))
+        checks.append(~kind.isin("VOID", "STRING"))
     out = checks[0]
     for c in checks[1:]:
         out = out | c

@@ -8,15 +8,15 @@ from pyspark.sql import functions as F
 from orderflux.schema import RECORD_KEY
 
 
-def distinct_records(df: DataFrame, key: list[str] | None = None) -> DataFrame:
+def distinct_records(df: DataFrame) -> DataFrame:
     """One row per record key ``(topic, partition, offset)``.
 
-    Copies of a record are equal in every column, so any copy may stand for
-    it. Apply this after narrowing to the columns a query needs: the shuffle
-    then moves those columns instead of whole payloads, and the partial
-    aggregate drops copies before the shuffle.
+    Copies of a record are equal in every column, so after narrowing to the
+    columns a query needs, a plain ``distinct`` keeps one row per key. It plans
+    as a hash aggregate with no buffers that drops copies before the shuffle,
+    and the shuffle moves only the narrowed columns, not whole payloads.
     """
-    return df.dropDuplicates(key or RECORD_KEY)
+    return df.distinct()
 
 
 def arrival(prefix: str = "") -> list:

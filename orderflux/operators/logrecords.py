@@ -20,7 +20,7 @@ LINES_PER_BUCKET = 1 << 16
 
 def distinct_lines(log: DataFrame) -> DataFrame:
     """One row per ``(log_file, line_number)``; copies of a line are equal."""
-    return log.dropDuplicates(["log_file", "line_number"])
+    return log.select("log_file", "line_number", "line").distinct()
 
 
 def log_records(log: DataFrame, lines_per_bucket: int = LINES_PER_BUCKET) -> DataFrame:
