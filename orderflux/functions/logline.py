@@ -11,7 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Prefix of a record line: time with milliseconds, logger, level.
-RECORD_PATTERN = r"\A(\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2},\d{3}) - (\S+) - (\S+) - (.*)\z"
+RECORD_PATTERN = r"(?s)\A(\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2},\d{3}) - (\S+) - (\S+) - (.*)\z"
 LOG_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss,SSS"
 
 # Message fragments the producer writes.
@@ -29,7 +29,7 @@ def is_record(line: Column) -> Column:
 
 
 def record_part(line: Column, group: int) -> Column:
-    return F.regexp_extract(line, "(?s)" + RECORD_PATTERN, group)
+    return F.regexp_extract(line, RECORD_PATTERN, group)
 
 
 def logged_at(line: Column) -> Column:

@@ -91,7 +91,7 @@ def reused_order_ids(log: DataFrame) -> DataFrame:
     return (
         per_run.groupBy("order_id")
         .agg(
-            F.count(F.lit(1)).alias("runs"),
+            F.count("run_start").alias("runs"),
             F.sum("_n").alias("publishes"),
             F.min("_first").alias("first_published"),
             F.max("_last").alias("last_published"),

@@ -8,6 +8,7 @@ given its folder on purpose.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -27,12 +28,19 @@ def local_session(app: str = "orderflux", cores: str = "*", shuffle_partitions:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session; raises when none is set."""
-    root = spark.sparkContext.getCheckpointDir()
+    """The shared checkpoint folder of the session.
+
+    On a cluster it must be set (``spark.checkpoint.dir``); a local-mode
+    session without one gets a new temporary folder, since its only executor is
+    this machine.
+    """
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        raise RuntimeError("set spark.checkpoint.dir (or SparkContext.setCheckpointDir) to a folder all executors share")
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder all executors share")
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="orderflux-"))
+        root = sc.getCheckpointDir()
     return root.rstrip("/")
 
 
