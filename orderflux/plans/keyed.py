@@ -143,12 +143,16 @@ def store_conflicts(messages: DataFrame, store: DataFrame, catalog: DataFrame) -
 OUTCOMES = ("stored", "already_stored", "repeat", "conflict", "rejected")
 
 
-def record_outcomes(messages: DataFrame, store: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Per distinct record: the outcome ingestion gives it.
+def ingest_reconciliation(messages: DataFrame, store: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Distinct records per ingestion outcome, all five listed; they sum to the distinct records.
+
+    ``rejected``: not valid; ``already_stored``: its id is in the keyed table;
+    ``stored``: the first valid message of a new id; ``repeat``: the same
+    payload as that first one; ``conflict``: any other payload.
 
-    ``rejected`` (not valid), ``already_stored`` (its id is in the keyed
-    table), ``stored`` (first valid message of a new id), ``repeat`` (same
-    payload as the stored one) or ``conflict``.
+    One pass over the records: they are grouped by ``(order_id, payload)``
+    (invalid records fall into one group), the groups by order id, and the
+    outcome counts are sums over those groups, so no record is joined back.
     """
     from orderflux.operators.contract import check_records
 
@@ -157,34 +161,34 @@ def record_outcomes(messages: DataFrame, store: DataFrame, catalog: DataFrame) -
             "topic", "partition", "offset", "timestamp", "valid", *[F.col("typed")[c].alias(c) for c in STORED_FIELDS]
         )
     )
-    valid = checked.where(F.col("valid"))
-    first = first_by_arrival(valid).select(
-        "order_id", payload().alias("_first_payload"), F.struct("timestamp", "partition", "offset").alias("_first_at")
+    keyed_rows = checked.select(
+        F.when(F.col("valid"), F.col("order_id")).alias("order_id"),
+        F.when(F.col("valid"), payload()).alias("payload"),
+        F.col("valid"),
+        F.struct("timestamp", "partition", "offset").alias("_at"),
     )
-    judged = (
-        valid.join(first, "order_id", "left")
+    groups = keyed_rows.groupBy("valid", "order_id", "payload").agg(F.count(F.lit(1)).alias("copies"), F.min("_at").alias("_first"))
+    rejected = groups.where(~F.col("valid")).agg(F.sum("copies").alias("n")).select(F.lit("rejected").alias("outcome"), "n")
+    per_key = (
+        groups.where(F.col("valid"))
+        .groupBy("order_id")
+        .agg(F.sum("copies").alias("_records"), F.min(F.struct("_first", "copies")).alias("_kept"))
         .join(store_keys(store), "order_id", "left")
-        .select(
-            "topic",
-            "partition",
-            "offset",
-            F.when(F.col("_stored"), "already_stored")
-            .when(F.struct("timestamp", "partition", "offset") == F.col("_first_at"), "stored")
-            .when(payload() == F.col("_first_payload"), "repeat")
-            .otherwise("conflict")
-            .alias("outcome"),
-        )
     )
-    rejected = checked.where(~F.col("valid")).select("topic", "partition", "offset", F.lit("rejected").alias("outcome"))
-    return judged.unionByName(rejected)
-
-
-def ingest_reconciliation(messages: DataFrame, store: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Records per ingestion outcome, all five listed; they sum to the distinct records."""
-    spark = messages.sparkSession
-    counts = record_outcomes(messages, store, catalog).groupBy("outcome").agg(F.count(F.lit(1)).alias("records"))
-    names = spark.createDataFrame([(o,) for o in OUTCOMES], "outcome string")
-    return names.join(counts, "outcome", "left").select("outcome", F.coalesce("records", F.lit(0)).cast("long").alias("records"))
+    kept_copies = F.col("_kept")["copies"]
+    new = F.coalesce(F.col("_stored"), F.lit(False)) == F.lit(False)
+    sums = per_key.agg(
+        F.sum(F.when(~new, F.col("_records")).otherwise(0)).alias("already_stored"),
+        F.sum(F.when(new, 1).otherwise(0)).alias("stored"),
+        F.sum(F.when(new, kept_copies - 1).otherwise(0)).alias("repeat"),
+        F.sum(F.when(new, F.col("_records") - kept_copies).otherwise(0)).alias("conflict"),
+    )
+    valid_counts = sums.select(
+        F.explode(F.array(*[F.struct(F.lit(o).alias("outcome"), F.col(o).alias("n")) for o in OUTCOMES[:4]])).alias("_o")
+    ).select("_o.outcome", "_o.n")
+    counts = valid_counts.unionByName(rejected)
+    names = messages.sparkSession.createDataFrame([(o,) for o in OUTCOMES], "outcome string")
+    return names.join(counts, "outcome", "left").select("outcome", F.coalesce("n", F.lit(0)).cast("long").alias("records"))
 
 
 def event_time_lag(messages: DataFrame, catalog: DataFrame) -> DataFrame:

@@ -103,8 +103,12 @@ class ParquetOrderStore:
     # Writing
 
     def write_rows(self, rows: DataFrame, writer: str, batch: int) -> None:
-        """Write one batch's new rows, replacing what an earlier attempt of it wrote."""
-        out = rows.select(*STORED_FIELDS).withColumn("order_date", F.to_date("order_timestamp"))
+        """Write one batch's new rows, replacing what an earlier attempt of it wrote.
+
+        The rebalance hint lets adaptive execution cluster rows by date (few
+        files per date) while splitting a date that holds most of the batch.
+        """
+        out = rows.select(*STORED_FIELDS).withColumn("order_date", F.to_date("order_timestamp")).hint("rebalance", "order_date")
         out.write.mode("overwrite").partitionBy("order_date").parquet(f"{self.path('orders')}/writer={writer}/batch={batch}")
 
     def write_side(self, kind: str, rows: DataFrame, writer: str, batch: int) -> None:

@@ -27,8 +27,9 @@ from orderflux.operators.contract import check_records
 from orderflux.operators.envelopes import distinct_records
 from orderflux.operators.keyed import differing_fields, first_by_arrival
 from orderflux.operators.topk import top_k
-from orderflux.schema import PAYLOAD_FIELDS, STORED_FIELDS
+from orderflux.schema import PAYLOAD_FIELDS, RECORD_KEY, STORED_FIELDS
 from orderflux.sinks.store import ParquetOrderStore
+from orderflux.tables import spread_by
 
 LOG = logging.getLogger("orderflux.ingest")
 
@@ -84,6 +85,7 @@ class OrderBatchWriter:
             self.store.write_side("batch_log", status, self.writer, batch_id)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
+        batch = spread_by(batch, RECORD_KEY)
         checked = distinct_records(
             check_records(batch, self.catalog).select(
                 "topic", "partition", "offset", "timestamp", "value_text", "violations", "valid",
