@@ -42,6 +42,9 @@ SIDE_SCHEMAS = {
     "preview": "preview_row int, json string",
 }
 
+# Bounded text types for stage tables, so the database can compare and index them.
+STAGE_TEXT_TYPES = "order_id VARCHAR(50), product_name VARCHAR(255), product_category VARCHAR(100), order_timestamp TIMESTAMP"
+
 ROWS_SCHEMA = STORED.simpleString()[len("struct<") : -1].replace(":", " ")
 
 
@@ -172,7 +175,7 @@ class JdbcOrderStore(ParquetOrderStore):
         stage = self._stage(writer, batch, "keys")
         keys.select("order_id").write.format("jdbc").option("url", self.url).options(**self.properties).option(
             "dbtable", stage
-        ).mode("overwrite").save()
+        ).option("createTableColumnTypes", "order_id VARCHAR(50)").mode("overwrite").save()
         cols = ", ".join("t." + self._q(c) for c in STORED_FIELDS)
         key = self._q("order_id")
         query = f"SELECT {cols} FROM {self.table} t JOIN {stage} s ON t.{key} = s.{key}"
@@ -183,7 +186,7 @@ class JdbcOrderStore(ParquetOrderStore):
         stage = self._stage(writer, batch, "rows")
         rows.select(*STORED_FIELDS).write.format("jdbc").option("url", self.url).options(**self.properties).option(
             "dbtable", stage
-        ).mode("overwrite").save()
+        ).option("createTableColumnTypes", STAGE_TEXT_TYPES).mode("overwrite").save()
         cols = ", ".join(self._q(c) for c in STORED_FIELDS)
         key = self._q("order_id")
         insert = (
