@@ -20,13 +20,12 @@ def category_demand_forecast(store: DataFrame, horizon_days: int = 7, basis_week
     rows = store.where(F.col("order_timestamp").isNotNull() & F.col("product_category").isNotNull()).select(
         F.to_date("order_timestamp").alias("day"), "product_category"
     )
-    last = rows.agg(F.max("day").alias("last_day"))
-    basis_start = F.date_sub(F.col("last_day"), basis_weeks * 7 - 1)
-    recent = rows.crossJoin(F.broadcast(last)).where(F.col("day") >= basis_start)
+    last = rows.agg(F.max("day")).scalar()
+    recent = rows.where(F.col("day") >= F.date_sub(last, basis_weeks * 7 - 1))
     by_weekday = recent.groupBy("product_category", F.dayofweek("day").alias("dow")).agg(F.count(F.lit(1)).alias("_n"))
     categories = rows.select("product_category").distinct()
-    days = last.select(F.explode(F.sequence(F.date_add("last_day", 1), F.date_add("last_day", horizon_days))).alias("forecast_date"))
-    grid = categories.crossJoin(F.broadcast(days)).withColumn("dow", F.dayofweek("forecast_date"))
+    days = F.sequence(F.date_add(last, 1), F.date_add(last, horizon_days))
+    grid = categories.select("product_category", F.explode(days).alias("forecast_date")).withColumn("dow", F.dayofweek("forecast_date"))
     per_day = recent.groupBy("product_category").agg((F.count(F.lit(1)) / F.lit(basis_weeks * 7)).alias("daily_mean"))
     out = grid.join(by_weekday, ["product_category", "dow"], "left").join(per_day, "product_category", "left")
     return out.select(
@@ -61,14 +60,16 @@ def customer_segments(store: DataFrame) -> DataFrame:
         F.coalesce(F.sum("total_price"), F.lit(0)).cast(TOTAL_MONEY).alias("spent"),
         F.max(F.to_date("order_timestamp")).alias("last_day"),
     )
-    ref = rows.agg(F.max(F.to_date("order_timestamp")).alias("ref_day"))
-    per = per.crossJoin(F.broadcast(ref)).withColumn("recency_days", F.datediff("ref_day", "last_day"))
+    ref = rows.agg(F.max(F.to_date("order_timestamp"))).scalar()
+    per = per.withColumn("recency_days", F.datediff(ref, F.col("last_day")))
     cuts = per.agg(
-        F.percentile_approx("recency_days", [0.25, 0.5, 0.75], 1000).alias("rc"),
-        F.percentile_approx("orders", [0.25, 0.5, 0.75], 1000).alias("fc"),
-        F.percentile_approx(F.col("spent").cast("double"), [0.25, 0.5, 0.75], 1000).alias("mc"),
-    )
-    scored = per.crossJoin(F.broadcast(cuts))
+        F.struct(
+            F.percentile_approx("recency_days", [0.25, 0.5, 0.75], 1000).alias("rc"),
+            F.percentile_approx("orders", [0.25, 0.5, 0.75], 1000).alias("fc"),
+            F.percentile_approx(F.col("spent").cast("double"), [0.25, 0.5, 0.75], 1000).alias("mc"),
+        )
+    ).scalar()
+    scored = per.withColumn("rc", cuts["rc"]).withColumn("fc", cuts["fc"]).withColumn("mc", cuts["mc"])
 
     def score(value, cut, low_is_good=False):
         s = F.lit(1) + (value > cut[0]).cast("int") + (value > cut[1]).cast("int") + (value > cut[2]).cast("int")

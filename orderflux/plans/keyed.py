@@ -69,13 +69,12 @@ def heavy_hitter_customers(messages: DataFrame, catalog: DataFrame, share: float
     Counts are exact: a grouped count aggregates partially on every task, so
     even a customer with a third of the traffic costs one partial row per task,
     and the result (at most ``1/share`` customers) is filtered from the small
-    per-customer table in the same pass that totals N.
+    per-customer table against N, a scalar subquery over the same aggregate
+    (its shuffle is reused, not recomputed).
     """
     counts = valid_records(messages, catalog).groupBy("customer_id").agg(F.count(F.lit(1)).alias("messages"))
-    total = counts.agg(F.sum("messages").alias("_n"))
-    return counts.crossJoin(F.broadcast(total)).where(F.col("messages") > F.col("_n") * F.lit(share)).select(
-        "customer_id", "messages"
-    )
+    total = counts.agg(F.sum("messages")).scalar()
+    return counts.where(F.col("messages") > total * F.lit(share)).select("customer_id", "messages")
 
 
 def approx_product_counts(messages: DataFrame, catalog: DataFrame) -> DataFrame:

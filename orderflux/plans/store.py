@@ -150,10 +150,8 @@ def category_share(store: DataFrame) -> DataFrame:
         .groupBy("product_category")
         .agg(F.sum("total_price").cast(TOTAL_MONEY).alias("revenue"))
     )
-    total = rev.agg(F.sum("revenue").alias("_all"))
-    return rev.crossJoin(F.broadcast(total)).select(
-        "product_category", "revenue", (F.col("revenue").cast("double") / F.col("_all").cast("double")).alias("share")
-    )
+    total = rev.agg(F.sum("revenue")).scalar()
+    return rev.select("product_category", "revenue", (F.col("revenue").cast("double") / total.cast("double")).alias("share"))
 
 
 def _customer_order_rows(store: DataFrame, extra: list[str]) -> DataFrame:
