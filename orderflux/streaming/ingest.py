@@ -102,8 +102,9 @@ class OrderBatchWriter:
                 return
             if self.preview:
                 self.show_preview(batch, batch_id)
-            rejects = checked.where(~F.col("valid")).select("topic", "partition", "offset", "timestamp", "value_text", "violations")
-            self.store.write_side("rejects", rejects, self.writer, batch_id)
+            if records > valid_count:
+                rejects = checked.where(~F.col("valid")).select("topic", "partition", "offset", "timestamp", "value_text", "violations")
+                self.store.write_side("rejects", rejects, self.writer, batch_id)
 
             valid = checked.where(F.col("valid")).select("topic", "partition", "offset", "timestamp", *STORED_FIELDS)
             first = first_by_arrival(valid)
@@ -114,20 +115,21 @@ class OrderBatchWriter:
             known = F.broadcast(existing.select("order_id")) if small else existing.select("order_id")
             new = first.join(known, "order_id", "left_anti").select(*STORED_FIELDS).persist(StorageLevel.MEMORY_AND_DISK)
             held.append(new)
-            self.store.write_rows(new, self.writer, batch_id)
+            new_count = new.count()
+            if new_count:
+                self.store.write_rows(new, self.writer, batch_id)
 
             kept = existing.unionByName(new).select("order_id", *[F.col(c).alias("k_" + c) for c in PAYLOAD_FIELDS])
             compared = valid.join(kept, "order_id").withColumn("fields", differing_fields("", "k_"))
             conflicts = compared.where(F.size("fields") > 0).select(
                 "order_id", "topic", "partition", "offset", "timestamp", *PAYLOAD_FIELDS, "fields"
-            )
-            self.store.write_side("conflicts", conflicts, self.writer, batch_id)
+            ).persist(StorageLevel.MEMORY_AND_DISK)
+            held.append(conflicts)
+            conflict_count = conflicts.count()
+            if conflict_count:
+                self.store.write_side("conflicts", conflicts, self.writer, batch_id)
             if self.latest_k:
                 self.refresh_latest(new, batch_id)
-            new_count = new.count()
-            conflict_count = self.store.side("conflicts").where(
-                (F.col("writer") == self.writer) & (F.col("batch") == batch_id)
-            ).count()
             self._log(batch_id, records, valid_count, records - valid_count, new_count, conflict_count, "stored")
         finally:
             for df in held:

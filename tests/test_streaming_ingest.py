@@ -116,7 +116,7 @@ class FailOnce(ParquetOrderStore):
 
     def write_side(self, kind, rows, writer, batch):
         super().write_side(kind, rows, writer, batch)
-        if self.where == "after" and kind == "conflicts" and not self.failed:
+        if self.where == "after" and kind == "batch_log" and not self.failed:
             self.failed = True
             raise OSError("store down after the write")
 
