@@ -167,3 +167,111 @@ def test_approx_distinct_keys_within_bounds(spark, recs):
         k = (r["topic"], r["partition"])
         assert r["records"] == len(offsets[k])
         assert abs(r["keys"] - len(keys[k])) <= 0.05 * len(keys[k])
+
+
+def test_storage_typing_money_and_time_checks(spark, recs):
+    folder, _, out = recs
+    typing = {(r["topic"], r["partition"], r["offset"]): r for r in topic.storage_typing_job(spark, folder).collect()}
+    money_rows = {(r["topic"], r["partition"], r["offset"]): r for r in topic.money_check_job(spark, folder).collect()}
+    times = {(r["topic"], r["partition"], r["offset"]): r for r in topic.timestamp_normalize_job(spark, folder).collect()}
+    assert len(typing) == len(out)
+    widths = {"order_id": 50, "product_name": 255, "product_category": 100}
+    for r, w, _ in out:
+        key = (r["topic"], r["partition"], r["offset"])
+        t = typing[key]
+        unit, total, ts = money(w.get("unit_price")), money(w.get("total_price")), order_time(w.get("order_timestamp"))
+        assert (t["unit_price"], t["total_price"], t["order_timestamp"]) == (unit, total, ts)
+        fits = all(
+            (w.get(n) is None) or (v is not None)
+            for n, v in (("unit_price", unit), ("total_price", total), ("order_timestamp", ts))
+        ) and all(w.get(n) is None or len(w[n]) <= n_max for n, n_max in widths.items())
+        assert t["fits"] is fits, w
+        finite = all(w.get(n) is not None and w[n] == w[n] and abs(w[n]) != float("inf") for n in ("unit_price", "total_price"))
+        if finite and w.get("quantity") is not None:
+            m = money_rows[key]
+            expected = unit * w["quantity"] if unit is not None else None
+            assert m["expected_total"] == expected and m["matches"] is bool(total is not None and total == expected)
+        else:
+            assert key not in money_rows
+        if w.get("order_timestamp") is not None:
+            assert times[key]["parsed"] == ts and times[key]["shape_ok"] is (ts is not None)
+        else:
+            assert key not in times
+
+
+def test_catalog_mismatches_suggestions(spark, recs):
+    import unicodedata
+
+    folder, t, out = recs
+
+    def fold(s):
+        return unicodedata.normalize("NFKC", unicodedata.normalize("NFKC", s.strip()).casefold()).strip()
+
+    cat = t.catalog.collect()
+    want = {}
+    for field in ("product_name", "product_category"):
+        listed = {r[field] for r in cat}
+        by_fold = defaultdict(set)
+        for v in listed:
+            by_fold[fold(v)].add(v)
+        counts = defaultdict(int)
+        for _, w, _ in out:
+            v = w.get(field)
+            if v is not None and v not in listed:
+                counts[v] += 1
+        for v, n in counts.items():
+            cands = by_fold.get(fold(v), set())
+            want[(field, v)] = (n, next(iter(cands)) if len(cands) == 1 else None)
+    got = {(r["field"], r["value"]): (r["messages"], r["suggestion"]) for r in topic.catalog_mismatches_job(spark, folder).collect()}
+    assert got == want
+
+
+def test_late_orders_and_stored_keys(spark, recs):
+    import datetime as dt
+
+    folder, t, out = recs
+    first = {}
+    counts = defaultdict(int)
+    for oid, typed, at in _valid_typed(out):
+        counts[oid] += 1
+        if oid not in first or at < first[oid][1]:
+            first[oid] = (typed, at)
+    per_day = defaultdict(list)
+    for oid, (typed, at) in first.items():
+        ts = at[0].astimezone(dt.timezone.utc)
+        lag = int((ts - typed[6].replace(tzinfo=dt.timezone.utc)).total_seconds() // 1)
+        per_day[ts.date()].append(lag)
+    want = {d: (len(v), sum(1 for x in v if x > 3600), max(v)) for d, v in per_day.items()}
+    got = {r["day"]: (r["orders"], r["late"], r["max_lag_seconds"]) for r in keyed.late_orders_daily_job(spark, folder).collect()}
+    assert got == want
+    stored = {r["order_id"] for r in t.store.select("order_id").collect()}
+    got_keys = {r["order_id"]: (r["messages"], r["stored"]) for r in keyed.stored_keys_in_topic_job(spark, folder).collect()}
+    assert got_keys == {k: (n, k in stored) for k, n in counts.items()}
+
+
+def test_store_conflicts_against_stored_rows(spark, recs):
+    folder, t, out = recs
+    fields = ["customer_id", "product_name", "product_category", "unit_price", "quantity", "total_price", "order_timestamp"]
+    stored = {r["order_id"]: tuple(r[f] for f in fields) for r in t.store.collect()}
+    want = defaultdict(lambda: [0, set()])
+    for oid, typed, _ in _valid_typed(out):
+        if oid in stored and typed != stored[oid]:
+            want[oid][0] += 1
+            want[oid][1] |= {f for f, a, b in zip(fields, typed, stored[oid]) if a != b}
+    got = {r["order_id"]: (r["differing_messages"], list(r["fields"])) for r in keyed.store_conflicts_job(spark, folder).collect()}
+    assert got == {k: (n, sorted(f)) for k, (n, f) in want.items()}
+
+
+def test_sample_is_whole_distinct_and_repeatable(spark, recs):
+    folder, t, out = recs
+    a = topic.sample_messages(t.messages, k=50, seed=3).collect()
+    b = topic.sample_messages(t.messages, k=50, seed=3).collect()
+    c = topic.sample_messages(t.messages, k=50, seed=4).collect()
+    keys = [(r["topic"], r["partition"], r["offset"]) for r in a]
+    assert len(a) == min(50, len(out)) and len(set(keys)) == len(keys)
+    assert sorted(keys) == sorted((r["topic"], r["partition"], r["offset"]) for r in b)
+    assert sorted(keys) != sorted((r["topic"], r["partition"], r["offset"]) for r in c)
+    raw = {(r["topic"], r["partition"], r["offset"]): tuple(r) for r in t.messages.collect()}
+    assert all(tuple(r) == raw[(r["topic"], r["partition"], r["offset"])] for r in a)
+    everything = topic.sample_messages(t.messages, k=10 * len(out) + 1).count()
+    assert everything == len(out)
