@@ -163,11 +163,11 @@ def _customer_order_rows(store: DataFrame, extra: list[str]) -> DataFrame:
 def customer_order_gaps(store: DataFrame) -> DataFrame:
     """Per stored order: the customer's previous order and the whole seconds since it.
 
-    The per-customer scan is bucketed by order date, so a customer with a
-    large share of all orders still spreads over many tasks.
+    The per-customer scan is bucketed by clock hour of order time, so a
+    customer with a large share of all orders still spreads over many tasks.
     """
     rows = _customer_order_rows(store, [])
-    bucket = F.to_date("order_timestamp")
+    bucket = F.date_trunc("hour", "order_timestamp")
     prev = previous_row(rows, ["customer_id"], ["order_timestamp", "order_id"], bucket, ["order_id", "order_timestamp"])
     gap = wall_clock_seconds(F.col("order_timestamp")) - wall_clock_seconds(F.col("previous_order_timestamp"))
     return prev.select("order_id", "customer_id", "order_timestamp", "previous_order_id", gap.cast("bigint").alias("gap_seconds"))
@@ -176,7 +176,7 @@ def customer_order_gaps(store: DataFrame) -> DataFrame:
 def running_spend_per_customer(store: DataFrame) -> DataFrame:
     """Per stored order: its number in the customer's order sequence and the spend so far."""
     rows = _customer_order_rows(store, ["total_price"]).where(F.col("total_price").isNotNull())
-    bucket = F.to_date("order_timestamp")
+    bucket = F.date_trunc("hour", "order_timestamp")
     run = running_totals(rows, ["customer_id"], ["order_timestamp", "order_id"], bucket, "total_price", "running_spent", "order_number")
     return run.select("order_id", "customer_id", "order_timestamp", "order_number", F.col("running_spent").cast(TOTAL_MONEY).alias("running_spent"))
 
