@@ -46,11 +46,18 @@ def customer_orders(store: DataFrame, customer_ids=CUSTOMER_IDS) -> DataFrame:
 
 
 def orders_in_range(store: DataFrame, start: str = RANGE_FROM, end: str = RANGE_TO) -> DataFrame:
-    """Stored orders with ``start <= order_timestamp < end`` (zone-less bounds), pushed to the scan."""
+    """Stored orders with ``start <= order_timestamp < end`` (zone-less bounds), pushed to the scan.
+
+    On a store partitioned by ``order_date`` the same range is also stated on
+    the partition column, so only the folders of those dates are listed.
+    """
     ts = F.col("order_timestamp")
     lo = F.lit(start).cast("timestamp_ntz")
     hi = F.lit(end).cast("timestamp_ntz")
-    return store.where((ts >= lo) & (ts < hi)).select(*STORED_FIELDS)
+    cond = (ts >= lo) & (ts < hi)
+    if "order_date" in store.columns:
+        cond = cond & (F.col("order_date") >= F.to_date(lo)) & (F.col("order_date") <= F.to_date(hi))
+    return store.where(cond).select(*STORED_FIELDS)
 
 
 def store_contract_audit(store: DataFrame, catalog: DataFrame) -> DataFrame:

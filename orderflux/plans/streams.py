@@ -107,15 +107,14 @@ def ingest_rejects_quarantine_job(spark: SparkSession, folder: str) -> DataFrame
 
 def topic_to_console_decode_job(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the topic, print each micro-batch decoded (20 rows, untruncated) and keep every row."""
-    from orderflux.operators.contract import wire_columns
-    from orderflux.plans.topic import decoded
+    from orderflux.streaming.console import decoded_with_record_time
 
     t = OrderTables(spark, folder)
     work = job_workspace(spark, "topic_to_console_decode")
     out = f"{work}/decoded"
 
     def show_and_keep(batch: DataFrame, batch_id: int) -> None:
-        rows = decoded(batch).select(*wire_columns(), F.col("timestamp").alias("kafka_timestamp"))
+        rows = decoded_with_record_time(batch)
         print(f"batch {batch_id}")
         rows.show(20, truncate=False)
         rows.write.mode("overwrite").parquet(f"{out}/batch={batch_id}")

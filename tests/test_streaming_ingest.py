@@ -145,3 +145,33 @@ def test_quarantine_policy_saves_batch_and_goes_on(spark, setup):
     assert len(saved) == 1 and saved[0]["error"].startswith("OSError")
     assert ids(store) == ["ORDER-000002", "ORDER-000900"]
     assert sorted(r["status"] for r in store.side("batch_log").collect()) == ["quarantined", "stored"]
+
+
+def test_console_sink_runs_each_batch(spark, setup):
+    from orderflux.streaming.console import start_console
+
+    s = setup
+    land(spark, s["landing"], [(0, 0, 0, order(7)), (0, 1, 1, "not json")])
+    q = start_console(envelope_stream(spark, s["landing"]), s["checkpoint"])
+    q.awaitTermination()
+    assert q.lastProgress["numInputRows"] == 2 and q.lastProgress["sink"]["description"].startswith("org.apache.spark.sql.execution.streaming")
+
+
+def test_time_range_prunes_date_partitions(spark, setup, capsys):
+    from orderflux.plans.store import orders_in_range
+
+    s = setup
+    land(spark, s["landing"], [(0, 0, 0, order(1)), (0, 1, 1, order(2, order_timestamp="2025-02-03T10:00:00"))])
+    store = run(spark, s)
+    got = orders_in_range(store.appended(), "2025-02-03T00:00:00", "2025-02-04T00:00:00")
+    assert [r["order_id"] for r in got.collect()] == ["ORDER-000002"]
+    got.explain("formatted")
+    assert "PartitionFilters: [isnotnull(order_date" in capsys.readouterr().out
+
+
+def test_order_ids_are_padded_never_truncated(spark):
+    from orderflux.functions.ids import sequence_order_id
+
+    df = spark.createDataFrame([(0,), (999998,), (1234566,)], "seq long")
+    got = [r[0] for r in df.select(sequence_order_id(F.col("seq"))).collect()]
+    assert got == ["ORDER-000001", "ORDER-999999", "ORDER-1234567"]
