@@ -21,8 +21,9 @@ from orderflux.schema import (
 
 
 def payload_text(value: Column | str = "value") -> Column:
-    """Message bytes as UTF-8 text; a cast, so invalid bytes never raise."""
-    return F.col(value).cast("string") if isinstance(value, str) else value.cast("string")
+    """Message bytes as UTF-8 text, invalid byte sequences replaced by U+FFFD; never raises."""
+    c = F.col(value) if isinstance(value, str) else value
+    return F.make_valid_utf8(c.cast("string"))
 
 
 def decode(text: Column, schema=WIRE) -> Column:

@@ -83,3 +83,14 @@ def test_round_trip_keeps_nulls_spaces_and_unicode(spark):
     )
     assert sorted(json_round_trip(rows).collect()) == sorted(rows.collect())
     assert ENVELOPE.fieldNames()[1] == "value"
+
+
+def test_invalid_utf8_is_replaced_not_fatal(spark):
+    # A made-up payload with two invalid bytes inside a string value.
+    df = spark.createDataFrame([(bytearray(b'{"order_id":"A\xff\xfeB"}'), 0)], "value binary, offset bigint").select(
+        F.lit(None).cast("binary").alias("key"), "value", F.lit("orders").alias("topic"), F.lit(0).alias("partition"),
+        "offset", F.current_timestamp().alias("timestamp"), F.lit(0).alias("timestampType"),
+    )
+    row = decode_records(df).first()
+    assert row["value_text"] == '{"order_id":"A��B"}'
+    assert row["wire"]["order_id"] == "A��B" and row["well_formed"] is True
