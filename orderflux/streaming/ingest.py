@@ -120,7 +120,7 @@ class OrderBatchWriter:
                 self.store.write_rows(new, self.writer, batch_id)
 
             kept = existing.unionByName(new).select("order_id", *[F.col(c).alias("k_" + c) for c in PAYLOAD_FIELDS])
-            compared = valid.join(kept, "order_id").withColumn("fields", differing_fields("", "k_"))
+            compared = valid.join(F.broadcast(kept) if small else kept, "order_id").withColumn("fields", differing_fields("", "k_"))
             conflicts = compared.where(F.size("fields") > 0).select(
                 "order_id", "topic", "partition", "offset", "timestamp", *PAYLOAD_FIELDS, "fields"
             ).persist(StorageLevel.MEMORY_AND_DISK)
