@@ -110,9 +110,23 @@ class ParquetOrderStore:
 
         The rebalance hint lets adaptive execution cluster rows by date (few
         files per date) while splitting a date that holds most of the batch.
+        Rows are sorted by customer within each file and carry Parquet bloom
+        filters on ``order_id`` and ``customer_id``, so customer lookups and
+        key probes skip row groups that cannot match.
         """
-        out = rows.select(*STORED_FIELDS).withColumn("order_date", F.to_date("order_timestamp")).hint("rebalance", "order_date")
-        out.write.mode("overwrite").partitionBy("order_date").parquet(f"{self.path('orders')}/writer={writer}/batch={batch}")
+        out = (
+            rows.select(*STORED_FIELDS)
+            .withColumn("order_date", F.to_date("order_timestamp"))
+            .hint("rebalance", "order_date")
+            .sortWithinPartitions("order_date", "customer_id", "order_id")
+        )
+        (
+            out.write.mode("overwrite")
+            .option("parquet.bloom.filter.enabled#order_id", "true")
+            .option("parquet.bloom.filter.enabled#customer_id", "true")
+            .partitionBy("order_date")
+            .parquet(f"{self.path('orders')}/writer={writer}/batch={batch}")
+        )
 
     def write_side(self, kind: str, rows: DataFrame, writer: str, batch: int) -> None:
         names = [c.split(" ")[0] for c in _columns(SIDE_SCHEMAS[kind])]
