@@ -67,7 +67,9 @@ def heavy_hitter_customers(messages: DataFrame, catalog: DataFrame, share: float
     """Customers with more than ``share`` of all valid records, with their record counts.
 
     Counts are exact: a grouped count aggregates partially on every task, so
-    even a customer with a third of the traffic costs one partial row per task,
+    even a customer with a third of the traffic costs one partial row per task.
+    Valid customer ids lie in 50000-99999, so the per-task summary never holds
+    more than 50,000 counters however large the topic,
     and the result (at most ``1/share`` customers) is filtered from the small
     per-customer table against N, a scalar subquery over the same aggregate
     (its shuffle is reused, not recomputed).
@@ -80,8 +82,9 @@ def heavy_hitter_customers(messages: DataFrame, catalog: DataFrame, share: float
 def approx_product_counts(messages: DataFrame, catalog: DataFrame) -> DataFrame:
     """Per catalog product name: valid records naming it (zero when none).
 
-    The per-name counts are exact; one partial count per name and task is the
-    small fixed-size summary, and it never undercounts.
+    The per-name counts are exact. Valid names are catalog names, so each
+    task's partial aggregate is a summary of at most one counter per catalog
+    entry, whatever the volume; it never undercounts.
     """
     counts = valid_records(messages, catalog).groupBy("product_name").agg(F.count(F.lit(1)).alias("messages"))
     names = catalog.select("product_name").distinct()
