@@ -5,6 +5,10 @@ log file) puts all of that key's rows in one task. These helpers split each
 key's order into buckets: the window runs per ``(key, bucket)``, and a small
 per-bucket summary, scanned per key, carries values across bucket borders.
 Results are exact; bucket size only moves work between the two levels.
+
+Each summary is aggregated from the window's own output, which is already
+clustered by ``(key, bucket)``: the input is read and shuffled once, and the
+summary needs no shuffle of its own before its small per-key scan.
 """
 
 from __future__ import annotations
@@ -21,13 +25,13 @@ def next_value(df: DataFrame, keys: list[str], order: str, bucket: Column, out:
     """
     staged = df.withColumn("_bucket", bucket)
     w = Window.partitionBy(*keys, "_bucket").orderBy(order)
-    staged = staged.withColumn("_in_bucket", F.lead(order).over(w))
-    summary = staged.groupBy(*keys, "_bucket").agg(F.min(order).alias("_bucket_min"))
+    staged = staged.withColumn("_in_bucket", F.lead(order).over(w)).withColumn("_first", F.first(order).over(w))
+    summary = staged.groupBy(*keys, "_bucket").agg(F.min("_first").alias("_bucket_min"))
     ws = Window.partitionBy(*keys).orderBy("_bucket")
     summary = summary.select(*keys, "_bucket", F.lead("_bucket_min").over(ws).alias("_next_bucket_min"))
     joined = staged.join(summary, [*keys, "_bucket"], "left")
     return joined.withColumn(out, F.coalesce(F.col("_in_bucket"), F.col("_next_bucket_min"))).drop(
-        "_bucket", "_in_bucket", "_next_bucket_min"
+        "_bucket", "_in_bucket", "_next_bucket_min", "_first"
     )
 
 
@@ -43,7 +47,7 @@ def previous_row(
     w = Window.partitionBy(*keys, "_bucket").orderBy(*order)
     packed = F.struct(*[F.col(c).alias(c) for c in carry])
     staged = staged.withColumn("_rn", F.row_number().over(w)).withColumn("_prev", F.lag(packed).over(w))
-    summary = staged.groupBy(*keys, "_bucket").agg(F.max(F.struct(*[F.col(c) for c in order], packed.alias("_p"))).alias("_last"))
+    summary = staged.groupBy(*keys, "_bucket").agg(F.max(F.struct(F.col("_rn"), packed.alias("_p"))).alias("_last"))
     ws = Window.partitionBy(*keys).orderBy("_bucket")
     summary = summary.select(*keys, "_bucket", F.lag(F.col("_last")["_p"]).over(ws).alias("_prev_bucket"))
     joined = staged.join(summary, [*keys, "_bucket"], "left")
@@ -61,7 +65,10 @@ def running_totals(
     staged = df.withColumn("_bucket", bucket)
     w = Window.partitionBy(*keys, "_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     staged = staged.withColumn("_sum", F.sum(value).over(w)).withColumn("_cnt", F.count(F.lit(1)).over(w))
-    summary = staged.groupBy(*keys, "_bucket").agg(F.sum(value).alias("_bsum"), F.count(F.lit(1)).alias("_bcnt"))
+    last = F.max(F.struct("_cnt", "_sum")).alias("_last")
+    summary = staged.groupBy(*keys, "_bucket").agg(last).select(
+        *keys, "_bucket", F.col("_last")["_sum"].alias("_bsum"), F.col("_last")["_cnt"].alias("_bcnt")
+    )
     ws = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     summary = summary.select(
         *keys,
@@ -84,7 +91,7 @@ def running_max(df: DataFrame, keys: list[str], order: str, bucket: Column, valu
     staged = df.withColumn("_bucket", bucket)
     w = Window.partitionBy(*keys, "_bucket").orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     staged = staged.withColumn("_in", F.max(value).over(w))
-    summary = staged.groupBy(*keys, "_bucket").agg(F.max(value).alias("_bmax"))
+    summary = staged.groupBy(*keys, "_bucket").agg(F.max("_in").alias("_bmax"))
     ws = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     summary = summary.select(*keys, "_bucket", F.max("_bmax").over(ws).alias("_before"))
     joined = staged.join(summary, [*keys, "_bucket"], "left")
