@@ -154,7 +154,8 @@ def ingest_reconciliation(messages: DataFrame, store: DataFrame, catalog: DataFr
 
     One pass over the records: they are grouped by ``(order_id, payload)``
     (invalid records fall into one group), the groups by order id, and the
-    outcome counts are sums over those groups, so no record is joined back.
+    five outcome counts are sums over those groups in one final aggregate, so
+    no record is joined back and the records are read once.
     """
     from orderflux.operators.contract import check_records
 
@@ -170,27 +171,25 @@ def ingest_reconciliation(messages: DataFrame, store: DataFrame, catalog: DataFr
         F.struct("timestamp", "partition", "offset").alias("_at"),
     )
     groups = keyed_rows.groupBy("valid", "order_id", "payload").agg(F.count(F.lit(1)).alias("copies"), F.min("_at").alias("_first"))
-    rejected = groups.where(~F.col("valid")).agg(F.sum("copies").alias("n")).select(F.lit("rejected").alias("outcome"), "n")
     per_key = (
-        groups.where(F.col("valid"))
-        .groupBy("order_id")
+        groups.groupBy("valid", "order_id")
         .agg(F.sum("copies").alias("_records"), F.min(F.struct("_first", "copies")).alias("_kept"))
         .join(store_keys(store), "order_id", "left")
     )
+    stored = F.coalesce(F.col("_stored"), F.lit(False))
+    new = F.col("valid") & ~stored
     kept_copies = F.col("_kept")["copies"]
-    new = F.coalesce(F.col("_stored"), F.lit(False)) == F.lit(False)
+    zero = F.lit(0).cast("long")
     sums = per_key.agg(
-        F.sum(F.when(~new, F.col("_records")).otherwise(0)).alias("already_stored"),
-        F.sum(F.when(new, 1).otherwise(0)).alias("stored"),
-        F.sum(F.when(new, kept_copies - 1).otherwise(0)).alias("repeat"),
-        F.sum(F.when(new, F.col("_records") - kept_copies).otherwise(0)).alias("conflict"),
+        F.coalesce(F.sum(F.when(new, 1)), zero).alias("stored"),
+        F.coalesce(F.sum(F.when(F.col("valid") & stored, F.col("_records"))), zero).alias("already_stored"),
+        F.coalesce(F.sum(F.when(new, kept_copies - 1)), zero).alias("repeat"),
+        F.coalesce(F.sum(F.when(new, F.col("_records") - kept_copies)), zero).alias("conflict"),
+        F.coalesce(F.sum(F.when(~F.col("valid"), F.col("_records"))), zero).alias("rejected"),
     )
-    valid_counts = sums.select(
-        F.explode(F.array(*[F.struct(F.lit(o).alias("outcome"), F.col(o).alias("n")) for o in OUTCOMES[:4]])).alias("_o")
-    ).select("_o.outcome", "_o.n")
-    counts = valid_counts.unionByName(rejected)
-    names = messages.sparkSession.createDataFrame([(o,) for o in OUTCOMES], "outcome string")
-    return names.join(counts, "outcome", "left").select("outcome", F.coalesce("n", F.lit(0)).cast("long").alias("records"))
+    return sums.select(
+        F.explode(F.array(*[F.struct(F.lit(o).alias("outcome"), F.col(o).cast("long").alias("records")) for o in OUTCOMES])).alias("_o")
+    ).select("_o.outcome", "_o.records")
 
 
 def event_time_lag(messages: DataFrame, catalog: DataFrame) -> DataFrame:
