@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderflux.schema import RECORD_KEY
-
 
 def distinct_records(df: DataFrame) -> DataFrame:
     """One row per record key ``(topic, partition, offset)``.

@@ -11,12 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderflux.operators.topk import top_k
 from orderflux.schema import STORED_FIELDS, TOTAL_MONEY
 from orderflux.session import job_workspace
 from orderflux.sinks.store import ParquetOrderStore
 from orderflux.sources.topic import envelope_batch, envelope_stream
-from orderflux.streaming.ingest import OrderBatchWriter, ingest_batch, ingest_stream, newest_first, writer_name
+from orderflux.streaming.ingest import ingest_batch, ingest_stream, writer_name
 from orderflux.streaming.monitors import (
     event_lag_stream,
     hourly_counts,
@@ -190,9 +189,3 @@ def stream_clean_republish_job(spark: SparkSession, folder: str) -> DataFrame:
     _finish(q)
     return clean_messages(spark, path).select("key", "value", "topic")
 
-
-__all__ = [
-    "OrderBatchWriter",
-    "top_k",
-    "newest_first",
-]
