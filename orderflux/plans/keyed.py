@@ -8,7 +8,7 @@ typed columns rather than raw payloads.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderflux.functions.times import lag_seconds, utc_date
@@ -16,7 +16,7 @@ from orderflux.operators.contract import valid_orders
 from orderflux.operators.envelopes import distinct_records
 from orderflux.operators.keyed import differing_fields, first_by_arrival, payload, payload_groups
 from orderflux.schema import PAYLOAD_FIELDS, STORED_FIELDS
-from orderflux.tables import OrderTables
+from orderflux.tables import table_job
 
 HLL_LG_K = 14
 
@@ -208,14 +208,7 @@ def event_time_lag(messages: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
-def _job(fn, *names):
-    def run(spark: SparkSession, folder: str) -> DataFrame:
-        t = OrderTables(spark, folder)
-        return fn(*[getattr(t, n) for n in names])
-
-    run.__name__ = fn.__name__ + "_job"
-    run.__doc__ = f"Load the tables from ``folder`` and run :func:`{fn.__name__}`."
-    return run
+_job = table_job
 
 
 first_per_key_job = _job(first_per_key, "messages", "catalog")

@@ -6,7 +6,7 @@ which folds traceback lines into the record above them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderflux.functions.codec import decode, payload_text
@@ -25,7 +25,7 @@ from orderflux.functions.logline import (
 )
 from orderflux.operators.logrecords import LINES_PER_BUCKET, log_records
 from orderflux.operators.ordered import running_max
-from orderflux.tables import OrderTables
+from orderflux.tables import table_job
 
 
 def parse_producer_log(log: DataFrame) -> DataFrame:
@@ -162,14 +162,7 @@ def producer_hourly_activity(log: DataFrame) -> DataFrame:
     )
 
 
-def _job(fn, *names):
-    def run(spark: SparkSession, folder: str) -> DataFrame:
-        t = OrderTables(spark, folder)
-        return fn(*[getattr(t, n) for n in names])
-
-    run.__name__ = fn.__name__ + "_job"
-    run.__doc__ = f"Load the tables from ``folder`` and run :func:`{fn.__name__}`."
-    return run
+_job = table_job
 
 
 parse_producer_log_job = _job(parse_producer_log, "log")

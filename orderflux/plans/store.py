@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderflux.functions.codec import decode, encode_order
@@ -21,7 +21,7 @@ from orderflux.schema import (
     STORED_FIELDS,
     TOTAL_MONEY,
 )
-from orderflux.tables import OrderTables
+from orderflux.tables import table_job
 
 CUSTOMER_IDS = (73001, 61000, 88888)
 RANGE_FROM = "2025-02-01T00:00:00"
@@ -340,14 +340,7 @@ def publish_store_as_messages(store: DataFrame, topic: str = "orders", partition
     )
 
 
-def _job(fn, *names):
-    def run(spark: SparkSession, folder: str) -> DataFrame:
-        t = OrderTables(spark, folder)
-        return fn(*[getattr(t, n) for n in names])
-
-    run.__name__ = fn.__name__ + "_job"
-    run.__doc__ = f"Load the tables from ``folder`` and run :func:`{fn.__name__}`."
-    return run
+_job = table_job
 
 
 latest_orders_job = _job(latest_orders, "store")

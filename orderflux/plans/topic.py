@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -13,7 +13,7 @@ from orderflux.operators.contract import check_records, wire_columns
 from orderflux.operators.envelopes import distinct_records
 from orderflux.operators.ordered import next_value
 from orderflux.schema import RECORD_KEY, RULES
-from orderflux.tables import OrderTables
+from orderflux.tables import table_job
 
 OFFSETS_PER_BUCKET = 1 << 20
 
@@ -268,14 +268,7 @@ def sample_messages(messages: DataFrame, k: int = 1000, seed: int = 42) -> DataF
     return distinct_records(rows).select("key", "value", "topic", "partition", "offset", "timestamp", "timestampType")
 
 
-def _job(fn, *names):
-    def run(spark: SparkSession, folder: str) -> DataFrame:
-        t = OrderTables(spark, folder)
-        return fn(*[getattr(t, n) for n in names])
-
-    run.__name__ = fn.__name__ + "_job"
-    run.__doc__ = f"Load the tables from ``folder`` and run :func:`{fn.__name__}`."
-    return run
+_job = table_job
 
 
 decode_messages_job = _job(decode_messages, "messages")

@@ -69,3 +69,20 @@ class OrderTables:
 
     def messages_path(self) -> str:
         return table_path(self.folder, MESSAGES)
+
+
+def table_job(fn, *names: str):
+    """Wrap ``fn(*tables)`` as ``job(spark, folder)`` that loads the named tables first.
+
+    ``names`` are :class:`OrderTables` attributes: ``messages``, ``store``,
+    ``catalog`` or ``log``.
+    """
+
+    def run(spark: SparkSession, folder: str) -> DataFrame:
+        t = OrderTables(spark, folder)
+        return fn(*[getattr(t, n) for n in names])
+
+    run.__name__ = fn.__name__ + "_job"
+    run.__qualname__ = run.__name__
+    run.__doc__ = f"Load the tables from ``folder`` and run :func:`{fn.__module__}.{fn.__name__}`."
+    return run
