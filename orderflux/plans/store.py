@@ -10,6 +10,7 @@ from orderflux.functions.ids import is_order_id
 from orderflux.functions.times import monday, wall_clock_seconds
 from orderflux.functions.typing import stored_columns
 from orderflux.operators.ordered import previous_row, running_totals
+from orderflux.operators.quantiles import exact_quantiles
 from orderflux.operators.topk import top_k
 from orderflux.schema import (
     CUSTOMER_MAX,
@@ -192,17 +193,15 @@ def _valued(store: DataFrame) -> DataFrame:
     return store.where(F.col("product_category").isNotNull() & F.col("total_price").isNotNull())
 
 
-def order_value_percentiles(store: DataFrame) -> DataFrame:
+def order_value_percentiles(store: DataFrame, bucket_width: float = 10.0) -> DataFrame:
     """Per category: orders, exact median and 90th percentile of order value (linear interpolation).
 
-    Spark's exact ``percentile`` keeps a value-to-count map per group, so its
-    memory follows the number of distinct order values, not rows.
+    Computed with :func:`orderflux.operators.quantiles.exact_quantiles`: a
+    value histogram per category finds the buckets holding the needed ranks and
+    only those are ranked, so no category's values are gathered in one task.
     """
-    return _valued(store).groupBy("product_category").agg(
-        F.count(F.lit(1)).alias("orders"),
-        F.percentile(F.col("total_price").cast("double"), F.lit(0.5)).alias("median"),
-        F.percentile(F.col("total_price").cast("double"), F.lit(0.9)).alias("p90"),
-    )
+    q = exact_quantiles(_valued(store), ["product_category"], F.col("total_price"), {"median": 0.5, "p90": 0.9}, bucket_width)
+    return q.select("product_category", F.col("n").alias("orders"), "median", "p90")
 
 
 def approx_order_value_quantiles(store: DataFrame, accuracy: int = 1000) -> DataFrame:

@@ -48,3 +48,27 @@ def test_running_max_carries_last_start(spark):
     w = Window.partitionBy("k").orderBy("o").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     want = df.withColumn("owner", F.max("start").over(w))
     assert sorted(got.select("k", "o", "owner").collect()) == sorted(want.select("k", "o", "owner").collect())
+
+
+def test_exact_quantiles_match_sorting(spark):
+    from orderflux.operators.quantiles import exact_quantiles
+
+    rows = [(k, float(v)) for k, v in ((r[0], r[1]) for r in _rows(500))]
+    rows += [(9, 5.0)]  # a group of one
+    df = spark.createDataFrame(rows, "k int, v double")
+    got = {r["k"]: (r["n"], r["p50"], r["p90"]) for r in exact_quantiles(df, ["k"], F.col("v"), {"p50": 0.5, "p90": 0.9}, 7.0).collect()}
+    by = {}
+    for k, v in rows:
+        by.setdefault(k, []).append(v)
+
+    def q(vals, p):
+        vals = sorted(vals)
+        pos = p * (len(vals) - 1)
+        lo, hi = int(pos // 1), -int(-pos // 1)
+        return vals[lo] + (pos - lo) * (vals[hi] - vals[lo])
+
+    assert set(got) == set(by)
+    for k, vals in by.items():
+        n, p50, p90 = got[k]
+        assert n == len(vals)
+        assert abs(p50 - q(vals, 0.5)) < 1e-9 and abs(p90 - q(vals, 0.9)) < 1e-9
