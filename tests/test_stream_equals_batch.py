@@ -32,7 +32,7 @@ def first(tables):
 
 
 def rows(df, cols=None):
-    return sorted(tuple(r) for r in df.select(*(cols or df.columns)).collect())
+    return sorted((tuple(r) for r in df.select(*(cols or df.columns)).collect()), key=lambda r: tuple((x is None, str(x)) for x in r))
 
 
 def test_store_ingest_is_store_plus_new_first_messages(spark, folder, tables, first):
@@ -107,3 +107,30 @@ def test_console_and_quarantine_side_outputs(spark, folder, tables):
     assert rows(rejects, ["topic", "partition", "offset", "violations"]) == rows(invalid, ["topic", "partition", "offset", "violations"])
     counts = streams.batch_row_counts_job(spark, folder).collect()
     assert sum(r["records"] for r in counts) == tables.messages.select(*RECORD_KEY).distinct().count()
+
+
+def test_batch_boundaries_do_not_change_the_store(spark, scratch):
+    """Three arrival-ordered micro-batches store what one batch stores (odd rows: copies, reused ids)."""
+    import os
+    import time
+
+    from orderflux.sources.topic import envelope_stream
+    from orderflux.streaming.ingest import ingest_stream
+
+    folder = data_dir("odd")
+    if not os.path.isdir(folder):
+        pytest.skip("no odd tables")
+    t = OrderTables(spark, folder)
+    cuts = t.messages.agg(F.percentile_approx(F.unix_micros("timestamp"), [0.33, 0.66], 1000).alias("c")).first()["c"]
+    micros = F.unix_micros("timestamp")
+    chunks = [micros <= cuts[0], (micros > cuts[0]) & (micros <= cuts[1]), micros > cuts[1]]
+    landing = f"{scratch}/landing"
+    for cond in chunks:
+        t.messages.where(cond).coalesce(1).write.mode("append").parquet(landing)
+        time.sleep(1.1)  # later chunks get later file times, so the stream reads them in arrival order
+    s = ParquetOrderStore(spark, f"{scratch}/store", base=t.store)
+    ingest_stream(envelope_stream(spark, landing, max_files_per_trigger=1), s, t.catalog, f"{scratch}/checkpoint").awaitTermination()
+    assert s.side("batch_log").count() == 3
+    first = first_by_arrival(valid_orders(t.messages, t.catalog))
+    want = t.store.select(*STORED_FIELDS).unionByName(first.join(t.store.select("order_id"), "order_id", "left_anti").select(*STORED_FIELDS))
+    assert rows(s.read()) == rows(want)
