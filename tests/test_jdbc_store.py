@@ -56,3 +56,36 @@ def test_filters_reach_the_database(spark, jdbc, capsys):
     jdbc.write_rows(_rows(spark, ["ORDER-000001"]), "w", 0)
     jdbc.read().where(F.col("customer_id") == 60000).explain()
     assert "PushedFilters: [*IsNotNull(customer_id), *EqualTo(customer_id,60000)]" in capsys.readouterr().out
+
+
+def test_stream_into_jdbc_table_once_per_key(spark, jdbc, scratch):
+    import json as _json
+
+    from orderflux.schema import ENVELOPE
+    from orderflux.sources.topic import envelope_stream
+    from orderflux.streaming.ingest import ingest_stream
+
+    t0 = dt.datetime(2025, 2, 1, tzinfo=dt.timezone.utc)
+
+    def msg(n, q=1):
+        # A made-up order message.
+        return _json.dumps({
+            "customer_id": 60000, "order_id": f"ORDER-{n:06d}", "product_name": "Folding Kite",
+            "product_category": "Toys & Games", "unit_price": 100.0, "quantity": q, "total_price": 100.0 * q,
+            "order_timestamp": "2025-02-01T00:00:00",
+        }).encode()
+
+    landing = f"{scratch}/landing"
+    catalog = spark.createDataFrame([("Folding Kite", "Toys & Games")], "product_name string, product_category string")
+    first = [(None, msg(1), "orders", 0, 0, t0, 0), (None, msg(2), "orders", 0, 1, t0, 0)]
+    later = [(None, msg(2, q=2), "orders", 1, 0, t0 + dt.timedelta(seconds=5), 0), (None, msg(3), "orders", 1, 1, t0, 0)]
+    spark.createDataFrame(first, ENVELOPE).coalesce(1).write.mode("append").parquet(landing)
+    checkpoint = f"{scratch}/checkpoint"
+    ingest_stream(envelope_stream(spark, landing, 1), jdbc, catalog, checkpoint).awaitTermination()
+    spark.createDataFrame(later, ENVELOPE).coalesce(1).write.mode("append").parquet(landing)
+    ingest_stream(envelope_stream(spark, landing, 1), jdbc, catalog, checkpoint).awaitTermination()
+    ingest_stream(envelope_stream(spark, landing, 1), jdbc, catalog, checkpoint).awaitTermination()
+    got = {r["order_id"]: r["quantity"] for r in jdbc.read().collect()}
+    assert got == {"ORDER-000001": 1, "ORDER-000002": 1, "ORDER-000003": 1}
+    conflicts = [r["order_id"] for r in jdbc.side("conflicts").collect()]
+    assert conflicts == ["ORDER-000002"]
