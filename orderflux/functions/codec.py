@@ -50,7 +50,7 @@ def strict_object(text: Column, doc: Column) -> Column:
     """
     return (
         doc.isNotNull()
-        & F.ltrim(text).startswith("{")
+        & text.rlike(r"\A[ \t\n\r]*\{")
         & (F.try_variant_get(doc, "$[1]", "bigint") == F.length(text))
         & F.try_variant_get(doc, "$[2]", "variant").isNull()
     )

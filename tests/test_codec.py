@@ -36,6 +36,7 @@ CASES = [
     ('{"order_id":"M"} {"order_id":"N"}', ("M", None, None, None), False, None),
     ('{"order_id":"O"},0]', ("O", None, None, None), False, None),
     ('  {"order_id":"P", "quantity": null}  ', ("P", None, None, None), True, None),
+    ('\n\t{"order_id":"P2"}\r\n', ("P2", None, None, None), True, None),
     ('{"order_id":"Q","customer_id":50000,"unit_price":1e2}', ("Q", 50000, 100.0, None), True, None),
 ]
 
