@@ -42,6 +42,7 @@ def run_ingest(
     preview: bool = False,
     max_files_per_trigger: int | None = None,
     policy: str = "fail",
+    category_deltas: bool = False,
 ) -> tuple[ParquetOrderStore, str]:
     """Stream the folder's topic into a new Parquet store; returns the store and its writer name."""
     t = OrderTables(spark, folder)
@@ -49,7 +50,11 @@ def run_ingest(
     store = ParquetOrderStore(spark, f"{work}/store", base=t.store if base else None)
     checkpoint = f"{work}/checkpoint"
     source = envelope_stream(spark, t.messages_path(), max_files_per_trigger)
-    _finish(ingest_stream(source, store, t.catalog, checkpoint, latest_k=latest_k, preview=preview, policy=policy))
+    _finish(
+        ingest_stream(
+            source, store, t.catalog, checkpoint, latest_k=latest_k, preview=preview, policy=policy, category_deltas=category_deltas
+        )
+    )
     return store, writer_name(checkpoint)
 
 
@@ -155,22 +160,26 @@ def stream_event_time_lag_job(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{work}/lags")
 
 
-def _first_valid_store(spark: SparkSession, folder: str, job: str) -> ParquetOrderStore:
-    store, _ = run_ingest(spark, folder, job, base=False)
-    return store
+def _first_valid_store(spark: SparkSession, folder: str, job: str, **kwargs) -> tuple[ParquetOrderStore, str]:
+    return run_ingest(spark, folder, job, base=False, **kwargs)
 
 
 def stream_category_totals_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Orders and revenue per category over the first valid message of each order id on the topic."""
-    store = _first_valid_store(spark, folder, "stream_category_totals")
-    return store.read().groupBy("product_category").agg(
-        F.count(F.lit(1)).alias("orders"), F.sum("total_price").cast(TOTAL_MONEY).alias("revenue")
+    """Orders and revenue per category over the first valid message of each order id on the topic.
+
+    Each micro-batch writes the delta of the orders it newly kept; the totals
+    are the sum of all deltas so far, so they are current after every batch.
+    """
+    store, writer = _first_valid_store(spark, folder, "stream_category_totals", category_deltas=True)
+    deltas = store.side("category_deltas").where(F.col("writer") == writer)
+    return deltas.groupBy("product_category").agg(
+        F.sum("orders").alias("orders"), F.sum("revenue").cast(TOTAL_MONEY).alias("revenue")
     )
 
 
 def stream_customer_bursts_job(spark: SparkSession, folder: str, threshold: int = 30) -> DataFrame:
     """Customers with at least ``threshold`` first-valid orders within one clock hour of order time."""
-    store = _first_valid_store(spark, folder, "stream_customer_bursts")
+    store, _ = _first_valid_store(spark, folder, "stream_customer_bursts")
     return (
         store.read()
         .groupBy("customer_id", F.date_trunc("hour", "order_timestamp").cast("timestamp_ntz").alias("hour"))

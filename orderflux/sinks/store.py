@@ -40,6 +40,7 @@ SIDE_SCHEMAS = {
         "quantity int, total_price decimal(10,2), order_timestamp timestamp_ntz, rank int"
     ),
     "preview": "preview_row int, json string",
+    "category_deltas": "product_category string, orders bigint, revenue decimal(20,2)",
 }
 
 # Bounded text types for stage tables, so the database can compare and index them.

@@ -7,6 +7,10 @@ inserts only ids the store lacks, reports same-id different-payload messages
 as conflicts and logs the batch's counts. The batch is decoded once and
 persisted for its few actions, and released afterwards.
 
+With ``category_deltas`` each batch also writes the order count and revenue
+of the orders it newly stored, per category; summing the deltas gives
+running totals that each batch updates in time proportional to the batch.
+
 ``foreachBatch`` is at-least-once; the store makes it exactly-once: a replayed
 batch id rewrites only its own output. Errors stop the query by default, so the
 failed batch replays on restart; the ``quarantine`` policy instead saves the
@@ -57,6 +61,7 @@ class OrderBatchWriter:
         preview: bool = False,
         latest_k: int | None = None,
         broadcast_keys_limit: int = BROADCAST_KEYS_LIMIT,
+        category_deltas: bool = False,
     ):
         if policy not in ("fail", "quarantine"):
             raise ValueError("policy must be 'fail' or 'quarantine'")
@@ -67,6 +72,7 @@ class OrderBatchWriter:
         self.preview = preview
         self.latest_k = latest_k
         self.broadcast_keys_limit = broadcast_keys_limit
+        self.category_deltas = category_deltas
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         if self.policy == "fail":
@@ -130,6 +136,11 @@ class OrderBatchWriter:
                 self.store.write_side("conflicts", conflicts, self.writer, batch_id)
             if self.latest_k:
                 self.refresh_latest(new, batch_id)
+            if self.category_deltas:
+                delta = new.groupBy("product_category").agg(
+                    F.count(F.lit(1)).alias("orders"), F.sum("total_price").cast("decimal(20,2)").alias("revenue")
+                )
+                self.store.write_side("category_deltas", delta, self.writer, batch_id)
             self._log(batch_id, records, valid_count, records - valid_count, new_count, conflict_count, "stored")
         finally:
             for df in held:
@@ -175,6 +186,7 @@ def ingest_stream(
     trigger: dict | None = None,
     preview: bool = False,
     latest_k: int | None = None,
+    category_deltas: bool = False,
     query_name: str | None = None,
     writer: OrderBatchWriter | None = None,
 ) -> StreamingQuery:
@@ -184,7 +196,9 @@ def ingest_stream(
     bounded by the source's per-trigger limits, then stop); pass
     ``{"processingTime": "10 seconds"}`` to keep up with new records.
     """
-    writer = writer or OrderBatchWriter(store, catalog, writer_name(checkpoint), policy=policy, preview=preview, latest_k=latest_k)
+    writer = writer or OrderBatchWriter(
+        store, catalog, writer_name(checkpoint), policy=policy, preview=preview, latest_k=latest_k, category_deltas=category_deltas
+    )
     ws = source.writeStream.foreachBatch(writer).option("checkpointLocation", checkpoint).outputMode("append")
     if query_name:
         ws = ws.queryName(query_name)

@@ -175,3 +175,16 @@ def test_order_ids_are_padded_never_truncated(spark):
     df = spark.createDataFrame([(0,), (999998,), (1234566,)], "seq long")
     got = [r[0] for r in df.select(sequence_order_id(F.col("seq"))).collect()]
     assert got == ["ORDER-000001", "ORDER-999999", "ORDER-1234567"]
+
+
+def test_category_deltas_sum_to_the_stored_totals(spark, setup):
+    s = setup
+    land(spark, s["landing"], [(0, 0, 0, order(1)), (0, 1, 1, order(2, quantity=3, total_price=300.0))])
+    land(spark, s["landing"], [(1, 0, 2, order(2)), (1, 1, 3, order(3))])
+    store = ParquetOrderStore(spark, s["root"])
+    source = envelope_stream(spark, s["landing"], max_files_per_trigger=1)
+    ingest_stream(source, store, s["catalog"], s["checkpoint"], category_deltas=True).awaitTermination()
+    ingest_stream(envelope_stream(spark, s["landing"], 1), store, s["catalog"], s["checkpoint"], category_deltas=True).awaitTermination()
+    deltas = store.side("category_deltas").groupBy("product_category").agg(F.sum("orders").alias("o"), F.sum("revenue").alias("r"))
+    assert [(r["o"], float(r["r"])) for r in deltas.collect()] == [(3, 700.0)]  # 200 + 300 + 200; the later ORDER-000002 conflicts
+    assert store.side("category_deltas").count() == 2
