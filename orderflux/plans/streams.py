@@ -43,6 +43,7 @@ def run_ingest(
     max_files_per_trigger: int | None = None,
     policy: str = "fail",
     category_deltas: bool = False,
+    customer_hour_deltas: bool = False,
 ) -> tuple[ParquetOrderStore, str]:
     """Stream the folder's topic into a new Parquet store; returns the store and its writer name."""
     t = OrderTables(spark, folder)
@@ -52,7 +53,15 @@ def run_ingest(
     source = envelope_stream(spark, t.messages_path(), max_files_per_trigger)
     _finish(
         ingest_stream(
-            source, store, t.catalog, checkpoint, latest_k=latest_k, preview=preview, policy=policy, category_deltas=category_deltas
+            source,
+            store,
+            t.catalog,
+            checkpoint,
+            latest_k=latest_k,
+            preview=preview,
+            policy=policy,
+            category_deltas=category_deltas,
+            customer_hour_deltas=customer_hour_deltas,
         )
     )
     return store, writer_name(checkpoint)
@@ -178,12 +187,17 @@ def stream_category_totals_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_customer_bursts_job(spark: SparkSession, folder: str, threshold: int = 30) -> DataFrame:
-    """Customers with at least ``threshold`` first-valid orders within one clock hour of order time."""
-    store, _ = _first_valid_store(spark, folder, "stream_customer_bursts")
+    """Customers with at least ``threshold`` first-valid orders within one clock hour of order time.
+
+    Each micro-batch writes per-(customer, hour) deltas of the orders it newly
+    kept; the alert sums them, so an hour's count grows correctly as late
+    orders for it arrive in later batches.
+    """
+    store, writer = _first_valid_store(spark, folder, "stream_customer_bursts", customer_hour_deltas=True)
+    deltas = store.side("customer_hour_deltas").where(F.col("writer") == writer)
     return (
-        store.read()
-        .groupBy("customer_id", F.date_trunc("hour", "order_timestamp").cast("timestamp_ntz").alias("hour"))
-        .agg(F.count(F.lit(1)).alias("orders"), F.sum("total_price").cast(TOTAL_MONEY).alias("value"))
+        deltas.groupBy("customer_id", "hour")
+        .agg(F.sum("orders").alias("orders"), F.sum("value").cast(TOTAL_MONEY).alias("value"))
         .where(F.col("orders") >= threshold)
     )
 

@@ -41,6 +41,7 @@ SIDE_SCHEMAS = {
     ),
     "preview": "preview_row int, json string",
     "category_deltas": "product_category string, orders bigint, revenue decimal(20,2)",
+    "customer_hour_deltas": "customer_id int, hour timestamp_ntz, orders bigint, value decimal(20,2)",
 }
 
 # Bounded text types for stage tables, so the database can compare and index them.

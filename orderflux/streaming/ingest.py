@@ -7,9 +7,10 @@ inserts only ids the store lacks, reports same-id different-payload messages
 as conflicts and logs the batch's counts. The batch is decoded once and
 persisted for its few actions, and released afterwards.
 
-With ``category_deltas`` each batch also writes the order count and revenue
-of the orders it newly stored, per category; summing the deltas gives
-running totals that each batch updates in time proportional to the batch.
+With ``category_deltas`` (or ``customer_hour_deltas``) each batch also writes
+the order count and value of the orders it newly stored, per category (or per
+customer and clock hour); summing the deltas gives running totals that each
+batch updates in time proportional to the batch.
 
 ``foreachBatch`` is at-least-once; the store makes it exactly-once: a replayed
 batch id rewrites only its own output. Errors stop the query by default, so the
@@ -62,6 +63,7 @@ class OrderBatchWriter:
         latest_k: int | None = None,
         broadcast_keys_limit: int = BROADCAST_KEYS_LIMIT,
         category_deltas: bool = False,
+        customer_hour_deltas: bool = False,
     ):
         if policy not in ("fail", "quarantine"):
             raise ValueError("policy must be 'fail' or 'quarantine'")
@@ -73,6 +75,7 @@ class OrderBatchWriter:
         self.latest_k = latest_k
         self.broadcast_keys_limit = broadcast_keys_limit
         self.category_deltas = category_deltas
+        self.customer_hour_deltas = customer_hour_deltas
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         if self.policy == "fail":
@@ -141,6 +144,12 @@ class OrderBatchWriter:
                     F.count(F.lit(1)).alias("orders"), F.sum("total_price").cast("decimal(20,2)").alias("revenue")
                 )
                 self.store.write_side("category_deltas", delta, self.writer, batch_id)
+            if self.customer_hour_deltas:
+                hour = F.date_trunc("hour", "order_timestamp").cast("timestamp_ntz").alias("hour")
+                delta = new.groupBy("customer_id", hour).agg(
+                    F.count(F.lit(1)).alias("orders"), F.sum("total_price").cast("decimal(20,2)").alias("value")
+                )
+                self.store.write_side("customer_hour_deltas", delta, self.writer, batch_id)
             self._log(batch_id, records, valid_count, records - valid_count, new_count, conflict_count, "stored")
         finally:
             for df in held:
@@ -187,6 +196,7 @@ def ingest_stream(
     preview: bool = False,
     latest_k: int | None = None,
     category_deltas: bool = False,
+    customer_hour_deltas: bool = False,
     query_name: str | None = None,
     writer: OrderBatchWriter | None = None,
 ) -> StreamingQuery:
@@ -197,7 +207,14 @@ def ingest_stream(
     ``{"processingTime": "10 seconds"}`` to keep up with new records.
     """
     writer = writer or OrderBatchWriter(
-        store, catalog, writer_name(checkpoint), policy=policy, preview=preview, latest_k=latest_k, category_deltas=category_deltas
+        store,
+        catalog,
+        writer_name(checkpoint),
+        policy=policy,
+        preview=preview,
+        latest_k=latest_k,
+        category_deltas=category_deltas,
+        customer_hour_deltas=customer_hour_deltas,
     )
     ws = source.writeStream.foreachBatch(writer).option("checkpointLocation", checkpoint).outputMode("append")
     if query_name:
