@@ -27,6 +27,8 @@ from orderflux.llm.common import WORD_BYTES, WorkerModel, alphanumeric_words, id
 SAMPLE_TEXTS = {1: 1500, 0: 4500}
 #: Words of each kind the machine is trained on at most, and landmarks among them.
 SAMPLE_WORDS, LANDMARKS = 3000, 256
+#: First characters by which words count as forms of one.
+STEM = 5
 #: Times that harmless words which the machine takes for insults are added to its examples.
 ROUNDS = 2
 #: Copies of each insult with a character put in, so that the machine learns to see through it.
@@ -159,18 +161,22 @@ def sorted_words(sample: DataFrame) -> tuple[list[bytes], DataFrame]:
     """Words that mark toxic texts, at most ``SAMPLE_WORDS``, and a table of other words ``word, n``, from ``toxic, text``.
 
     A word counts once for each different pair of neighbours, so copies of a text add nothing. It marks toxic texts when
-    nine in ten of its surroundings are toxic and chance is ruled out for all words tried.
+    nine in ten of its surroundings are toxic and chance is ruled out for all words tried, either for the word itself or
+    for all words that begin like it: languages inflect their insults.
     """
     found = sample.select("toxic", "text").mapInArrow(_word_surroundings, "word binary, around bigint, toxic int").distinct()
-    words = found.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.count("*").alias("n"))
-    words = saved(words.where("n > 1"), "toxicity")
+    words = saved(found.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.count("*").alias("n")), "toxicity")
     toxic, n, tried = words.agg(F.sum("toxic"), F.sum("n"), F.count("*")).first()
     if not toxic or toxic == n:
         return [], words.select("word", "n").limit(0)
     share, usual = F.col("toxic") / F.col("n"), toxic / n
     evidence = F.col("toxic") * F.log(share / usual) + (F.col("n") - F.col("toxic")) * F.coalesce(F.log((1 - share) / (1 - usual)), F.lit(0.0))
     marks = (share > 0.9) & (evidence > math.log(tried) + 5)
-    return _listed(words.where(marks).orderBy(F.desc("toxic"), "word")), words.where(share < 0.5).select("word", "n")
+    stem = F.substring("word", 1, STEM)
+    stems = words.where(F.octet_length("word") >= STEM).groupBy(stem.alias("stem")).agg(F.sum("toxic").alias("toxic"), F.sum("n").alias("n")).where(marks)
+    inflected = words.join(stems.select("stem"), stem == F.col("stem"), "left_semi").where(share > 0.9)
+    insults = words.where(marks).union(inflected).distinct()
+    return _listed(insults.orderBy(F.desc("toxic"), "word")), words.where((share < 0.5) & (F.col("n") > 1)).select("word", "n")
 
 
 def disguised(word: bytes, draw: np.random.Generator) -> bytes:
