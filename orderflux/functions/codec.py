@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from orderflux.schema import (
     INTEGER_FIELDS,
     NUMBER_FIELDS,
-    ORDER_TIME_FORMAT,
     TEXT_FIELDS,
     WIRE,
 )
@@ -32,30 +31,34 @@ def decode(text: Column, schema=WIRE) -> Column:
 
 
 def strict_document(text: Column) -> Column:
-    """Parse ``text`` strictly as ``[text, <length of text>]`` into a variant.
+    """Parse ``text`` strictly as ``[text, <hash of text>]`` into a variant.
 
     ``try_parse_json`` rejects single quotes, NaN, duplicate keys and broken
     syntax, but like every streaming JSON reader it stops after the first
     complete value. Wrapping the text in an array whose last element is the
-    text's own length makes trailing content visible: text with anything after
+    text's own hash makes trailing content visible: text with anything after
     its object either fails to parse or yields an array of another shape.
     """
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), F.length(text).cast("string"), F.lit("]")))
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), F.xxhash64(text).cast("string"), F.lit("]")))
 
 
-def strict_object(text: Column, doc: Column) -> Column:
-    """True when ``text`` is exactly one strict JSON object (whitespace aside).
+def strict_value(text: Column, doc: Column) -> Column:
+    """True when ``text`` is exactly one strict JSON value (whitespace aside).
 
     ``doc`` is :func:`strict_document` of the same text.
     """
     return (
         doc.isNotNull()
-        & text.rlike(r"\A[ \t\n\r]*\{")
-        & (F.try_variant_get(doc, "$[1]", "bigint") == F.length(text))
+        & F.coalesce(F.try_variant_get(doc, "$[1]", "bigint") == F.xxhash64(text), F.lit(False))
         & F.try_variant_get(doc, "$[2]", "variant").isNull()
     )
 
 
+def strict_object(text: Column, doc: Column) -> Column:
+    """True when ``text`` is exactly one strict JSON object; ``doc`` is its :func:`strict_document`."""
+    return text.rlike(r"\A[ \t\n\r]*\{") & strict_value(text, doc)
+
+
 def json_kind(doc: Column, field: str) -> Column:
     """JSON type of ``field`` in the object of ``doc``: null when absent, VOID for JSON null."""
     return F.schema_of_variant(F.try_variant_get(doc, f"$[0].{field}", "variant"))
@@ -95,6 +98,6 @@ def encode_order(prefix: str = "") -> Column:
     for name in WIRE.fieldNames():
         c = F.col(prefix + name)
         if name == "order_timestamp":
-            c = F.date_format(c, ORDER_TIME_FORMAT)
+            c = F.replace(F.substring(c.cast("timestamp_ntz").cast("string"), 1, 19), F.lit(" "), F.lit("T"))
         fields.append(c.alias(name))
     return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})

@@ -41,6 +41,11 @@ def lag_seconds(record_time: Column, order_time: Column) -> Column:
     return F.floor(F.unix_micros(record_time) / MICROS_PER_SECOND).cast("bigint") - wall_clock_seconds(order_time)
 
 
+def hour_start(ntz: Column) -> Column:
+    """The clock hour of a zone-less time, whatever the session's time zone skips or repeats."""
+    return F.concat(F.substring(ntz.cast("string"), 1, 13), F.lit(":00:00")).cast("timestamp_ntz")
+
+
 def monday(d: Column) -> Column:
     """Monday of the week of a date or zone-less time."""
     return F.date_trunc("week", d).cast("date")

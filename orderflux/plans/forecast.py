@@ -9,31 +9,32 @@ from orderflux.schema import TOTAL_MONEY
 from orderflux.tables import OrderTables
 
 
-def category_demand_forecast(store: DataFrame, horizon_days: int = 7, basis_weeks: int = 4) -> DataFrame:
+def category_demand_forecast(store: DataFrame, horizon_days: int = 7) -> DataFrame:
     """Expected daily orders per category for the ``horizon_days`` after the last stored order date.
 
-    Seasonal-naive by weekday: the forecast for a day is the mean number of
-    that category's orders on the same weekday over the last ``basis_weeks``
-    weeks (days without orders count as zero). Also reports the mean over all
-    days of the basis for comparison.
+    Seasonal-naive by weekday: the forecast for a day is the mean number of that category's orders on the same weekday
+    over the whole stored history (days without orders count as zero). The last stored day may still be going on, so it
+    only counts when it is the only one. Also reports the mean over all days of the history for comparison.
     """
     rows = store.where(F.col("order_timestamp").isNotNull() & F.col("product_category").isNotNull()).select(
         F.to_date("order_timestamp").alias("day"), "product_category"
     )
-    last = rows.agg(F.max("day")).scalar()
-    recent = rows.where(F.col("day") >= F.date_sub(last, basis_weeks * 7 - 1))
-    by_weekday = recent.groupBy("product_category", F.dayofweek("day").alias("dow")).agg(F.count(F.lit(1)).alias("_n"))
-    categories = rows.select("product_category").distinct()
-    days = F.sequence(F.date_add(last, 1), F.date_add(last, horizon_days))
-    grid = categories.select("product_category", F.explode(days).alias("forecast_date")).withColumn("dow", F.dayofweek("forecast_date"))
-    per_day = recent.groupBy("product_category").agg((F.count(F.lit(1)) / F.lit(basis_weeks * 7)).alias("daily_mean"))
-    out = grid.join(by_weekday, ["product_category", "dow"], "left").join(per_day, "product_category", "left")
+    first, last = rows.agg(F.min("day")).scalar(), rows.agg(F.max("day")).scalar()
+    end = F.greatest(first, F.date_sub(last, 1))
+    history = store.sparkSession.range(1).select(F.explode(F.sequence(first, end)).alias("day"))
+    weekdays = history.groupBy(F.dayofweek("day").alias("dow")).agg(F.count("*").alias("_days"))
+    per_day = rows.groupBy("product_category", "day").agg(F.count("*").alias("_n")).join(history, "day")
+    by_weekday = per_day.groupBy("product_category", F.dayofweek("day").alias("dow")).agg(F.sum("_n").alias("_n"))
+    overall = per_day.groupBy("product_category").agg(F.sum("_n").alias("_all"))
+    ahead = F.explode(F.sequence(F.date_add(last, 1), F.date_add(last, horizon_days)))
+    grid = rows.select("product_category").distinct().select("product_category", ahead.alias("forecast_date")).withColumn("dow", F.dayofweek("forecast_date"))
+    out = grid.join(by_weekday, ["product_category", "dow"], "left").join(weekdays, "dow", "left").join(overall, "product_category", "left")
     return out.select(
         "product_category",
         "forecast_date",
         ((F.col("dow") + 5) % 7 + 1).cast("int").alias("weekday"),
-        (F.coalesce(F.col("_n"), F.lit(0)) / F.lit(basis_weeks)).cast("double").alias("expected_orders"),
-        F.coalesce(F.col("daily_mean"), F.lit(0.0)).cast("double").alias("recent_daily_mean"),
+        F.coalesce(F.col("_n") / F.col("_days"), F.lit(0.0)).alias("expected_orders"),
+        F.coalesce(F.col("_all") / (F.datediff(end, first) + 1), F.lit(0.0)).alias("daily_mean"),
     )
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from orderflux.functions.codec import decode, payload_text
 from orderflux.functions.ids import format_order_id
+from orderflux.functions.times import hour_start
 from orderflux.functions.logline import (
     ACK_PATTERN,
     FAILURE_PATTERN,
@@ -150,7 +151,7 @@ def producer_hourly_activity(log: DataFrame) -> DataFrame:
     """Per clock hour of logged time: publish, delivery and failure records."""
     m = F.col("message")
     kinds = log_records(log).select(
-        F.date_trunc("hour", "logged_at").cast("timestamp_ntz").alias("hour"),
+        hour_start(F.col("logged_at")).alias("hour"),
         matched(m, PUBLISH_PATTERN).cast("long").alias("_p"),
         matched(m, ACK_PATTERN).cast("long").alias("_d"),
         has(m, SEND_FAILED).cast("long").alias("_f"),

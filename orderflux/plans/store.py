@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from orderflux.functions.codec import decode, encode_order
 from orderflux.functions.ids import is_order_id
-from orderflux.functions.times import monday, wall_clock_seconds
+from orderflux.functions.times import hour_start, monday, wall_clock_seconds
 from orderflux.functions.typing import stored_columns
 from orderflux.operators.ordered import previous_row, running_totals
 from orderflux.operators.quantiles import exact_quantiles
@@ -99,7 +99,7 @@ def hourly_order_volume(store: DataFrame) -> DataFrame:
     """Per clock hour of order time: orders and their value."""
     return (
         store.where(F.col("order_timestamp").isNotNull())
-        .groupBy(F.date_trunc("hour", "order_timestamp").cast("timestamp_ntz").alias("hour"))
+        .groupBy(hour_start(F.col("order_timestamp")).alias("hour"))
         .agg(F.count(F.lit(1)).alias("orders"), F.sum("total_price").cast(TOTAL_MONEY).alias("value"))
     )
 

@@ -11,11 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderflux.operators.topk import top_k
 from orderflux.schema import STORED_FIELDS, TOTAL_MONEY
 from orderflux.session import job_workspace
 from orderflux.sinks.store import ParquetOrderStore
 from orderflux.sources.topic import envelope_batch, envelope_stream
-from orderflux.streaming.ingest import ingest_batch, ingest_stream, writer_name
+from orderflux.streaming.ingest import ingest_batch, ingest_stream, newest_first, writer_name
 from orderflux.streaming.monitors import (
     event_lag_stream,
     hourly_counts,
@@ -84,6 +85,8 @@ def live_latest_orders_job(spark: SparkSession, folder: str, k: int = 10) -> Dat
     store, writer = run_ingest(spark, folder, "live_latest_orders", latest_k=k)
     snaps = store.side("latest").where(F.col("writer") == writer)
     last = snaps.agg(F.max("batch").alias("_b"))
+    if snaps.isEmpty():  # no record has arrived: the stored orders are the newest
+        return top_k(store.read().select(*STORED_FIELDS), k, newest_first())
     return snaps.join(F.broadcast(last), snaps["batch"] == last["_b"]).select(*STORED_FIELDS, "rank")
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from orderflux.functions.codec import decode, payload_text
+from orderflux.functions.codec import decode, payload_text, strict_document, strict_value
 from orderflux.functions.typing import parse_order_time, stored_columns, to_money
 from orderflux.operators.contract import check_records, wire_columns
 from orderflux.operators.envelopes import distinct_records
@@ -39,14 +39,11 @@ def malformed_messages(messages: DataFrame) -> DataFrame:
     """
     text = payload_text(F.col("value"))
     as_object = F.from_json(text, "_corrupt string", {"columnNameOfCorruptRecord": "_corrupt"})
-    as_value = F.from_json(
-        F.concat(F.lit('{"v":'), text, F.lit("}")), "v string, _corrupt string", {"columnNameOfCorruptRecord": "_corrupt"}
-    )
     reason = (
         F.when(F.col("value").isNull(), "null_value")
         .when(text.rlike(r"\A\s*\z"), "empty")
         .when(as_object.isNotNull() & as_object["_corrupt"].isNull(), None)
-        .when(as_value.isNotNull() & as_value["_corrupt"].isNull(), "not_object")
+        .when(strict_value(text, strict_document(text)), "not_object")
         .otherwise("unparseable")
     )
     rows = messages.select("topic", "partition", "offset", reason.alias("reason")).where(F.col("reason").isNotNull())

@@ -100,6 +100,5 @@ WIDTHS = {"order_id": 50, "product_name": 255, "product_category": 100}
 ORDER_ID_PATTERN = r"\AORDER-[0-9]{6,}\z"
 # Order time shape: yyyy-MM-ddTHH:mm:ss with ASCII digits, no zone or fraction.
 ORDER_TIME_PATTERN = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\z"
-ORDER_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss"
 
 DEFAULT_TOPIC = "orders"

@@ -16,11 +16,11 @@ the check and a repeated batch inserts nothing.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderflux.schema import STORED, STORED_FIELDS
+from orderflux.tables import read_or_empty
 
 BATCH_COLUMNS = "writer string, batch bigint"
 
@@ -63,10 +63,7 @@ class ParquetOrderStore:
 
     def _read(self, schema: str, path: str) -> DataFrame:
         # A store that has not written a folder yet holds no rows.
-        try:
-            return self.spark.read.schema(schema).parquet(path)
-        except AnalysisException:
-            return self.spark.createDataFrame([], schema)
+        return read_or_empty(self.spark, schema, path)
 
     # Reading
 
@@ -93,17 +90,14 @@ class ParquetOrderStore:
         a = self.appended()
         return a.where((F.col("writer") == writer) & (F.col("batch") == batch)).select(*STORED_FIELDS)
 
-    def existing(self, keys: DataFrame, writer: str, batch: int, broadcast_keys: bool) -> DataFrame:
+    def existing(self, keys: DataFrame, writer: str, batch: int) -> DataFrame:
         """Stored rows whose order id is among ``keys``, ignoring this batch's own folder.
 
-        With ``broadcast_keys`` the batch's keys (bounded by the trigger size)
-        are broadcast and the store's key scan streams past them with no
-        shuffle; otherwise it is a shuffle semi join.
+        Spark chooses the join from the sizes it measures.
         """
-        probe = F.broadcast(keys) if broadcast_keys else keys
         others = self.appended().where(~((F.col("writer") == writer) & (F.col("batch") == batch))).select(*STORED_FIELDS)
         rows = others if self.base is None else self.base.select(*STORED_FIELDS).unionByName(others)
-        return rows.join(probe, "order_id", "left_semi")
+        return rows.join(keys, "order_id", "left_semi")
 
     # Writing
 
@@ -186,7 +180,7 @@ class JdbcOrderStore(ParquetOrderStore):
     def _stage(self, writer: str, batch: int, kind: str) -> str:
         return f"{self.table}_{kind}_{writer}_{batch}".upper()
 
-    def existing(self, keys: DataFrame, writer: str, batch: int, broadcast_keys: bool) -> DataFrame:
+    def existing(self, keys: DataFrame, writer: str, batch: int) -> DataFrame:
         """Stored rows for the batch's keys, joined inside the database through a key stage table."""
         stage = self._stage(writer, batch, "keys")
         keys.select("order_id").write.format("jdbc").option("url", self.url).options(**self.properties).option(

@@ -28,18 +28,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from orderflux.functions.times import hour_start
 from orderflux.operators.contract import check_records
 from orderflux.operators.envelopes import distinct_records
 from orderflux.operators.keyed import differing_fields, first_by_arrival
 from orderflux.operators.topk import top_k
-from orderflux.schema import PAYLOAD_FIELDS, RECORD_KEY, STORED_FIELDS
+from orderflux.schema import PAYLOAD_FIELDS, STORED_FIELDS
 from orderflux.sinks.store import ParquetOrderStore
-from orderflux.tables import spread_by
 
 LOG = logging.getLogger("orderflux.ingest")
 
-BROADCAST_KEYS_LIMIT = 2_000_000
-
 
 def writer_name(checkpoint: str) -> str:
     """Stable name of the writer behind a checkpoint: restarts keep it, a new checkpoint gets a new one."""
@@ -61,7 +59,6 @@ class OrderBatchWriter:
         policy: str = "fail",
         preview: bool = False,
         latest_k: int | None = None,
-        broadcast_keys_limit: int = BROADCAST_KEYS_LIMIT,
         category_deltas: bool = False,
         customer_hour_deltas: bool = False,
     ):
@@ -73,7 +70,6 @@ class OrderBatchWriter:
         self.policy = policy
         self.preview = preview
         self.latest_k = latest_k
-        self.broadcast_keys_limit = broadcast_keys_limit
         self.category_deltas = category_deltas
         self.customer_hour_deltas = customer_hour_deltas
 
@@ -85,7 +81,7 @@ class OrderBatchWriter:
             self.process(batch, batch_id)
         except Exception as err:
             LOG.error("batch %s failed, saving it to quarantine: %s", batch_id, err)
-            saved = batch.withColumn("error", F.lit(f"{type(err).__name__}: {err}"[:2000]))
+            saved = batch.withColumn("error", F.lit(f"{type(err).__name__}: {err}"))
             self.store.write_side("quarantine", saved, self.writer, batch_id)
             status = self.store.spark.createDataFrame(
                 [(None, None, None, None, None, "quarantined")],
@@ -94,7 +90,6 @@ class OrderBatchWriter:
             self.store.write_side("batch_log", status, self.writer, batch_id)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        batch = spread_by(batch, RECORD_KEY)
         checked = distinct_records(
             check_records(batch, self.catalog).select(
                 "topic", "partition", "offset", "timestamp", "value_text", "violations", "valid",
@@ -118,18 +113,16 @@ class OrderBatchWriter:
             valid = checked.where(F.col("valid")).select("topic", "partition", "offset", "timestamp", *STORED_FIELDS)
             first = first_by_arrival(valid)
             keys = first.select("order_id")
-            small = records <= self.broadcast_keys_limit
-            existing = self.store.existing(keys, self.writer, batch_id, small).persist(StorageLevel.MEMORY_AND_DISK)
+            existing = self.store.existing(keys, self.writer, batch_id).persist(StorageLevel.MEMORY_AND_DISK)
             held.append(existing)
-            known = F.broadcast(existing.select("order_id")) if small else existing.select("order_id")
-            new = first.join(known, "order_id", "left_anti").select(*STORED_FIELDS).persist(StorageLevel.MEMORY_AND_DISK)
+            new = first.join(existing.select("order_id"), "order_id", "left_anti").select(*STORED_FIELDS).persist(StorageLevel.MEMORY_AND_DISK)
             held.append(new)
             new_count = new.count()
             if new_count:
                 self.store.write_rows(new, self.writer, batch_id)
 
             kept = existing.unionByName(new).select("order_id", *[F.col(c).alias("k_" + c) for c in PAYLOAD_FIELDS])
-            compared = valid.join(F.broadcast(kept) if small else kept, "order_id").withColumn("fields", differing_fields("", "k_"))
+            compared = valid.join(kept, "order_id").withColumn("fields", differing_fields("", "k_"))
             conflicts = compared.where(F.size("fields") > 0).select(
                 "order_id", "topic", "partition", "offset", "timestamp", *PAYLOAD_FIELDS, "fields"
             ).persist(StorageLevel.MEMORY_AND_DISK)
@@ -145,7 +138,7 @@ class OrderBatchWriter:
                 )
                 self.store.write_side("category_deltas", delta, self.writer, batch_id)
             if self.customer_hour_deltas:
-                hour = F.date_trunc("hour", "order_timestamp").cast("timestamp_ntz").alias("hour")
+                hour = hour_start(F.col("order_timestamp")).alias("hour")
                 delta = new.groupBy("customer_id", hour).agg(
                     F.count(F.lit(1)).alias("orders"), F.sum("total_price").cast("decimal(20,2)").alias("value")
                 )

@@ -12,7 +12,6 @@ collapse a resend.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -21,16 +20,14 @@ from orderflux.operators.contract import check_records
 from orderflux.operators.envelopes import distinct_records
 from orderflux.operators.keyed import first_by_arrival
 from orderflux.schema import WIRE_FIELDS
+from orderflux.tables import read_or_empty
 
 CLEAN_SCHEMA = "key binary, value binary, topic string, writer string, batch bigint"
 
 
 def clean_messages(spark: SparkSession, path: str) -> DataFrame:
     """Messages emitted so far."""
-    try:
-        return spark.read.schema(CLEAN_SCHEMA).parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], CLEAN_SCHEMA)
+    return read_or_empty(spark, CLEAN_SCHEMA, path)
 
 
 class RepublishWriter:

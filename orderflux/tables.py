@@ -10,10 +10,9 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from orderflux.schema import RECORD_KEY
-
 MESSAGES = "order_messages"
 STORE = "order_store"
 CATALOG = "product_catalog"
@@ -24,35 +23,27 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def spread_by(df: DataFrame, columns: list[str]) -> DataFrame:
-    """Hash-partition ``df`` by ``columns`` when it arrives in fewer splits than there are cores.
-
-    Parquet splits at row-group boundaries, so a small table written as one
-    row group is read by one task however many cores there are. Spreading it
-    by the record key lets the per-row decoding use every core, and because
-    the later dedup groups by a superset of that key, it then needs no shuffle
-    of its own. Inputs that already come in enough splits (any large table)
-    are left as they are.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores, *columns)
+def read_or_empty(spark: SparkSession, schema: str, path: str) -> DataFrame:
+    """The Parquet files under ``path``, or no rows while that folder does not exist; any other failure is an error."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
 
 
 @dataclass
 class OrderTables:
     spark: SparkSession
     folder: str
-    spread: bool = True
 
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(table_path(self.folder, name))
 
     @property
     def messages(self) -> DataFrame:
-        df = self.read(MESSAGES)
-        return spread_by(df, RECORD_KEY) if self.spread else df
+        return self.read(MESSAGES)
 
     @property
     def store(self) -> DataFrame:
@@ -64,8 +55,7 @@ class OrderTables:
 
     @property
     def log(self) -> DataFrame:
-        df = self.read(LOG)
-        return spread_by(df, ["log_file", "line_number"]) if self.spread else df
+        return self.read(LOG)
 
     def messages_path(self) -> str:
         return table_path(self.folder, MESSAGES)

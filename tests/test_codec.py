@@ -6,6 +6,8 @@ The payloads are made up for the test.
 import pytest
 from pyspark.sql import functions as F
 
+from orderflux.functions import codec
+from orderflux.functions.times import hour_start
 from orderflux.operators.contract import decode_records
 from orderflux.plans.store import json_round_trip
 from orderflux.plans.topic import malformed_messages
@@ -95,3 +97,28 @@ def test_invalid_utf8_is_replaced_not_fatal(spark):
     row = decode_records(df).first()
     assert row["value_text"] == '{"order_id":"A��B"}'
     assert row["wire"]["order_id"] == "A��B" and row["well_formed"] is True
+
+
+def test_trailing_text_that_names_the_length_is_not_strict(spark):
+    """Made-up payloads: text after an object or a value, and one plain value."""
+    start = '{"a":1}'
+    sneaky = next(t for n in range(99) if len(t := f"{start},{n}]") == n)
+    texts = [start, sneaky, "5}", '"a"}', '1,"b":2', "NaN", "5", " [1] "]
+    rows = [(i, t) for i, t in enumerate(texts)]
+    df = spark.createDataFrame(rows, "offset bigint, text string").selectExpr("'t' as topic", "0 as partition", "offset", "cast(text as binary) as value")
+    got = {r["offset"]: r["reason"] for r in malformed_messages(df).collect()}
+    assert got == {2: "unparseable", 3: "unparseable", 4: "unparseable", 5: "unparseable", 6: "not_object", 7: "not_object"}
+    strict = df.select("offset", codec.strict_object(F.col("value").cast("string"), codec.strict_document(F.col("value").cast("string"))).alias("s"))
+    assert [r["offset"] for r in strict.where("s").collect()] == [0]
+
+
+def test_order_times_do_not_depend_on_the_session_zone(spark):
+    """Half past two on the night that New York's clocks skip it."""
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        t = F.lit("2025-03-09 02:30:05").cast("timestamp_ntz")
+        row = spark.range(1).select(hour_start(t).cast("string").alias("h"), t.alias("order_timestamp"), *[F.lit(None).cast("string").alias(c) for c in codec.WIRE.fieldNames() if c != "order_timestamp"])
+        got = row.select("h", codec.encode_order().alias("json")).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert got["h"] == "2025-03-09 02:00:00" and '"order_timestamp":"2025-03-09T02:30:05"' in got["json"]

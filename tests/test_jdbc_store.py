@@ -48,7 +48,7 @@ def test_staged_insert_is_idempotent(spark, jdbc):
 def test_existing_rows_for_batch_keys(spark, jdbc):
     jdbc.write_rows(_rows(spark, ["ORDER-000001", "ORDER-000002"]), "w", 0)
     keys = spark.createDataFrame([("ORDER-000002",), ("ORDER-000009",)], "order_id string")
-    got = [r["order_id"] for r in jdbc.existing(keys, "w", 1, True).collect()]
+    got = [r["order_id"] for r in jdbc.existing(keys, "w", 1).collect()]
     assert got == ["ORDER-000002"]
 
 

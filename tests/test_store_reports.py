@@ -20,14 +20,15 @@ def table(request, spark):
     return t.store, t.store.collect()
 
 
-def test_forecast_is_weekday_mean_of_last_four_weeks(table):
+def test_forecast_is_weekday_mean_of_all_finished_days(table):
     df, rows = table
     days = [(r["order_timestamp"].date(), r["product_category"]) for r in rows if r["order_timestamp"] and r["product_category"] is not None]
     last = max(d for d, _ in days)
-    start = last - dt.timedelta(days=27)
+    first = min(d for d, _ in days)
+    history = [first + dt.timedelta(days=k) for k in range((last - first).days)]
     counts = defaultdict(int)
     for d, c in days:
-        if d >= start:
+        if d < last:
             counts[(c, d.isoweekday())] += 1
     cats = {c for _, c in days}
     got = {(r["product_category"], r["forecast_date"]): r["expected_orders"] for r in forecast.category_demand_forecast(df).collect()}
@@ -35,7 +36,7 @@ def test_forecast_is_weekday_mean_of_last_four_weeks(table):
     for c in cats:
         for k in range(1, 8):
             day = last + dt.timedelta(days=k)
-            want[(c, day)] = counts[(c, day.isoweekday())] / 4
+            want[(c, day)] = counts[(c, day.isoweekday())] / sum(d.isoweekday() == day.isoweekday() for d in history)
     assert got == pytest.approx(want)
 
 
