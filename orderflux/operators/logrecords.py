@@ -23,6 +23,26 @@ def distinct_lines(log: DataFrame) -> DataFrame:
     return log.select("log_file", "line_number", "line").distinct()
 
 
+def _record_columns() -> list:
+    line = F.col("line")
+    return [
+        "log_file",
+        "line_number",
+        logged_at(line).alias("logged_at"),
+        record_part(line, 2).alias("logger"),
+        record_part(line, 3).alias("level"),
+        record_part(line, 4).alias("message"),
+    ]
+
+
+def record_lines(log: DataFrame) -> DataFrame:
+    """One row per record without its traceback: log_file, line_number, logged_at, logger, level, message.
+
+    A filter and the removal of copied lines; nothing has to be put in order.
+    """
+    return distinct_lines(log).where(is_record(F.col("line"))).select(*_record_columns())
+
+
 def log_records(log: DataFrame, lines_per_bucket: int = LINES_PER_BUCKET) -> DataFrame:
     """One row per record: log_file, line_number, logged_at, logger, level, message, detail.
 
@@ -36,14 +56,7 @@ def log_records(log: DataFrame, lines_per_bucket: int = LINES_PER_BUCKET) -> Dat
     lines = lines.withColumn("_start", F.when(F.col("_is_record"), F.col("line_number")))
     bucket = F.floor(F.col("line_number") / F.lit(lines_per_bucket))
     owned = running_max(lines, ["log_file"], "line_number", bucket, "_start", "_owner").where(F.col("_owner").isNotNull())
-    heads = owned.where(F.col("_is_record")).select(
-        "log_file",
-        "line_number",
-        logged_at(F.col("line")).alias("logged_at"),
-        record_part(F.col("line"), 2).alias("logger"),
-        record_part(F.col("line"), 3).alias("level"),
-        record_part(F.col("line"), 4).alias("message"),
-    )
+    heads = owned.where(F.col("_is_record")).select(*_record_columns())
     tails = (
         owned.where(~F.col("_is_record"))
         .groupBy("log_file", F.col("_owner").alias("line_number"))

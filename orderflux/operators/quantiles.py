@@ -1,10 +1,4 @@
-"""Exact quantiles per group without gathering a group's values in one place.
-
-A histogram of value buckets per group (a partial aggregate) locates, for each
-rank that a quantile needs, the bucket holding it; only those buckets' values
-are then ranked, each in its own task. The result equals sorting each group
-and reading positions ``p (n - 1)`` with linear interpolation.
-"""
+"""Exact quantiles per group of values that repeat a lot, such as money in whole cents."""
 
 from __future__ import annotations
 
@@ -12,39 +6,25 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def exact_quantiles(df: DataFrame, keys: list[str], value: Column, probs: dict[str, float], bucket_width: float) -> DataFrame:
+def exact_quantiles(df: DataFrame, keys: list[str], value: Column, probs: dict[str, float]) -> DataFrame:
     """Per group of ``keys``: ``n`` and one double column per entry of ``probs``.
 
-    ``bucket_width`` sets the value range of one histogram bucket; it only
-    moves work between the histogram and the final ranking.
+    Equal to sorting each group and reading position ``p (n - 1)`` with linear
+    interpolation. Rows are first counted per distinct value, partially on
+    every task; only those counts are put in order, so one scan is enough and
+    a group costs as much as it has distinct values.
     """
-    vals = df.select(*keys, value.cast("double").alias("_v")).where(F.col("_v").isNotNull())
-    vals = vals.withColumn("_b", F.floor(F.col("_v") / F.lit(bucket_width)))
-    hist = vals.groupBy(*keys, "_b").agg(F.count(F.lit(1)).alias("_n"))
-    upto = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    hist = hist.withColumn("_cum", F.sum("_n").over(upto)).withColumn("_total", F.sum("_n").over(Window.partitionBy(*keys)))
+    counts = df.select(*keys, value.cast("double").alias("_v")).where("_v is not null").groupBy(*keys, "_v").agg(F.count("*").alias("_n"))
+    group = Window.partitionBy(*keys)
+    placed = counts.withColumn("_upto", F.sum("_n").over(group.orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)))
+    placed = placed.withColumn("_total", F.sum("_n").over(group))
 
-    wanted = []
-    for name, p in probs.items():
-        pos = F.lit(p) * (F.col("_total") - 1)
-        for side, rank in (("lo", F.floor(pos)), ("hi", F.ceil(pos))):
-            wanted.append(F.struct(F.lit(name).alias("q"), F.lit(side).alias("side"), (rank + 1).cast("long").alias("rank"), pos.alias("pos")))
-    totals = hist.select(*keys, "_total").distinct()
-    targets = totals.select(*keys, "_total", F.explode(F.array(*wanted)).alias("_t")).select(*keys, "_total", "_t.*")
-    located = targets.join(hist.drop("_total"), keys).where(
-        (F.col("rank") <= F.col("_cum")) & (F.col("rank") > F.col("_cum") - F.col("_n"))
-    ).select(*keys, "_b", "q", "side", "pos", (F.col("rank") - (F.col("_cum") - F.col("_n"))).alias("_in_bucket"))
+    def at(rank: Column) -> Column:
+        return F.max(F.when((rank < F.col("_upto")) & (rank >= F.col("_upto") - F.col("_n")), F.col("_v")))
 
-    buckets = located.select(*keys, "_b").distinct()
-    ranked = vals.join(buckets, [*keys, "_b"], "left_semi").withColumn(
-        "_rn", F.row_number().over(Window.partitionBy(*keys, "_b").orderBy("_v"))
-    )
-    picked = located.join(ranked, [*keys, "_b"]).where(F.col("_rn") == F.col("_in_bucket"))
-    per_q = picked.groupBy(*keys, "q").agg(
-        F.max(F.when(F.col("side") == "lo", F.col("_v"))).alias("_lo"),
-        F.max(F.when(F.col("side") == "hi", F.col("_v"))).alias("_hi"),
-        F.max("pos").alias("_pos"),
-    )
-    interpolated = per_q.select(*keys, "q", (F.col("_lo") + (F.col("_pos") - F.floor("_pos")) * (F.col("_hi") - F.col("_lo"))).alias("_x"))
-    wide = interpolated.groupBy(*keys).agg(*[F.max(F.when(F.col("q") == name, F.col("_x"))).alias(name) for name in probs])
-    return totals.withColumnRenamed("_total", "n").join(wide, keys)
+    quantiles = []
+    for name, p in probs.items():
+        position = F.lit(p) * (F.col("_total") - 1)
+        low, high = at(F.floor(position)), at(F.ceil(position))
+        quantiles.append((low + F.max(position - F.floor(position)) * (high - low)).alias(name))
+    return placed.groupBy(*keys).agg(F.max("_total").alias("n"), *quantiles)

@@ -130,12 +130,13 @@ def stored_keys_in_topic(messages: DataFrame, store: DataFrame, catalog: DataFra
 
 def store_conflicts(messages: DataFrame, store: DataFrame, catalog: DataFrame) -> DataFrame:
     """Stored orders whose id arrives again in valid messages with a different payload."""
-    records = valid_records(messages, catalog).select("order_id", *[F.col(c).alias("m_" + c) for c in PAYLOAD_FIELDS])
+    groups = payload_groups(valid_records(messages, catalog))
+    records = groups.select("order_id", "copies", *[F.col("payload")[c].alias("m_" + c) for c in PAYLOAD_FIELDS])
     stored = store.select("order_id", *[F.col(c).alias("s_" + c) for c in PAYLOAD_FIELDS])
-    pairs = records.join(stored, "order_id").select("order_id", differing_fields("m_", "s_").alias("_diff"))
+    pairs = records.join(stored, "order_id").select("order_id", "copies", differing_fields("m_", "s_").alias("_diff"))
     differing = pairs.where(F.size("_diff") > 0)
     flags = differing.groupBy("order_id").agg(
-        F.count(F.lit(1)).alias("differing_messages"),
+        F.sum("copies").alias("differing_messages"),
         *[F.max(F.array_contains("_diff", c)).alias("_d_" + c) for c in sorted(PAYLOAD_FIELDS)],
     )
     fields = F.array_compact(F.array(*[F.when(F.col("_d_" + c), F.lit(c)) for c in sorted(PAYLOAD_FIELDS)]))

@@ -1,7 +1,7 @@
 """Queries over the producer's log: records, runs, publishes, acknowledgements, failures.
 
-All of them start from :func:`orderflux.operators.logrecords.log_records`,
-which folds traceback lines into the record above them.
+Only :func:`parse_producer_log` needs traceback lines, folded into the record
+above them; the others read record lines alone.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from orderflux.functions.logline import (
     has,
     matched,
 )
-from orderflux.operators.logrecords import LINES_PER_BUCKET, log_records
+from orderflux.operators.logrecords import LINES_PER_BUCKET, log_records, record_lines
 from orderflux.operators.ordered import running_max
 from orderflux.tables import table_job
 
@@ -34,8 +34,8 @@ def parse_producer_log(log: DataFrame) -> DataFrame:
     return log_records(log)
 
 
-def publishes(records: DataFrame) -> DataFrame:
-    """Publish records: order number N and the published id (trimmed)."""
+def publishes(records: DataFrame, *carry: str) -> DataFrame:
+    """Publish records: order number N and the published id (trimmed), with the ``carry`` columns."""
     m = F.col("message")
     return records.where(matched(m, PUBLISH_PATTERN)).select(
         "log_file",
@@ -43,6 +43,7 @@ def publishes(records: DataFrame) -> DataFrame:
         "logged_at",
         extract(m, PUBLISH_PATTERN, 1).cast("bigint").alias("order_number"),
         F.trim(extract(m, PUBLISH_PATTERN, 2)).alias("order_id"),
+        *carry,
     )
 
 
@@ -68,7 +69,7 @@ def with_runs(records: DataFrame, lines_per_bucket: int = LINES_PER_BUCKET) -> D
 
 def producer_runs(log: DataFrame) -> DataFrame:
     """One row per producer run: start, first order number, publishes, failures and stop time."""
-    records = with_runs(log_records(log)).where(F.col("run_start").isNotNull())
+    records = with_runs(record_lines(log)).where(F.col("run_start").isNotNull())
     m = F.col("message")
     is_start = F.col("line_number") == F.col("run_start")
     return records.groupBy("log_file", F.col("run_start").alias("start_line")).agg(
@@ -82,10 +83,9 @@ def producer_runs(log: DataFrame) -> DataFrame:
 
 def reused_order_ids(log: DataFrame) -> DataFrame:
     """Published ids that two or more producer runs (across all files) used."""
-    records = with_runs(log_records(log))
-    pubs = publishes(records.where(matched(F.col("message"), PUBLISH_PATTERN))).join(
-        records.select("log_file", "line_number", "run_start"), ["log_file", "line_number"]
-    )
+    message = F.col("message")
+    needed = record_lines(log).where(matched(message, PUBLISH_PATTERN) | has(message, RUN_START))
+    pubs = publishes(with_runs(needed), "run_start")
     per_run = pubs.groupBy("order_id", "log_file", "run_start").agg(
         F.count(F.lit(1)).alias("_n"), F.min("logged_at").alias("_first"), F.max("logged_at").alias("_last")
     )
@@ -103,21 +103,21 @@ def reused_order_ids(log: DataFrame) -> DataFrame:
 
 def log_delivery_summary(log: DataFrame) -> DataFrame:
     """Per topic partition in the acknowledgements: confirmed sends and the offset range."""
-    return deliveries(log_records(log)).groupBy("topic", "partition").agg(
+    return deliveries(record_lines(log)).groupBy("topic", "partition").agg(
         F.count(F.lit(1)).alias("acks"), F.min("offset").alias("first_offset"), F.max("offset").alias("last_offset")
     )
 
 
 def acked_missing_from_topic(log: DataFrame, messages: DataFrame) -> DataFrame:
     """Acknowledged positions with no record in the retained topic data, with the first ack time."""
-    acked = deliveries(log_records(log)).groupBy("topic", "partition", "offset").agg(F.min("logged_at").alias("acked_at"))
+    acked = deliveries(record_lines(log)).groupBy("topic", "partition", "offset").agg(F.min("logged_at").alias("acked_at"))
     present = messages.select("topic", "partition", "offset")
     return acked.join(present, ["topic", "partition", "offset"], "left_anti")
 
 
 def published_ids_missing_from_topic(log: DataFrame, messages: DataFrame) -> DataFrame:
     """Published ids that no topic record carries as its decoded order id."""
-    pubs = publishes(log_records(log)).groupBy("order_id").agg(
+    pubs = publishes(record_lines(log)).groupBy("order_id").agg(
         F.count(F.lit(1)).alias("publishes"), F.max("logged_at").alias("last_published")
     )
     seen = messages.select(decode(payload_text(F.col("value")))["order_id"].alias("order_id")).where(F.col("order_id").isNotNull())
@@ -126,7 +126,7 @@ def published_ids_missing_from_topic(log: DataFrame, messages: DataFrame) -> Dat
 
 def send_error_summary(log: DataFrame) -> DataFrame:
     """Per day and error type: failed sends and the error text of the earliest one."""
-    records = log_records(log)
+    records = record_lines(log)
     error = extract(F.col("message"), FAILURE_PATTERN, 1)
     failures = records.where(error.isNotNull()).select(
         F.to_date("logged_at").alias("day"),
@@ -140,7 +140,7 @@ def send_error_summary(log: DataFrame) -> DataFrame:
 
 def published_id_format_check(log: DataFrame) -> DataFrame:
     """Per publish record: the id against ``ORDER-`` plus the number padded to six digits."""
-    pubs = publishes(log_records(log))
+    pubs = publishes(record_lines(log))
     expected = format_order_id(F.col("order_number"))
     return pubs.select(
         "log_file", "line_number", "order_number", "order_id", expected.alias("expected_id"), (F.col("order_id") == expected).alias("matches")
@@ -150,7 +150,7 @@ def published_id_format_check(log: DataFrame) -> DataFrame:
 def producer_hourly_activity(log: DataFrame) -> DataFrame:
     """Per clock hour of logged time: publish, delivery and failure records."""
     m = F.col("message")
-    kinds = log_records(log).select(
+    kinds = record_lines(log).select(
         hour_start(F.col("logged_at")).alias("hour"),
         matched(m, PUBLISH_PATTERN).cast("long").alias("_p"),
         matched(m, ACK_PATTERN).cast("long").alias("_d"),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderflux.functions.codec import decode, encode_order
@@ -193,14 +193,9 @@ def _valued(store: DataFrame) -> DataFrame:
     return store.where(F.col("product_category").isNotNull() & F.col("total_price").isNotNull())
 
 
-def order_value_percentiles(store: DataFrame, bucket_width: float = 10.0) -> DataFrame:
-    """Per category: orders, exact median and 90th percentile of order value (linear interpolation).
-
-    Computed with :func:`orderflux.operators.quantiles.exact_quantiles`: a
-    value histogram per category finds the buckets holding the needed ranks and
-    only those are ranked, so no category's values are gathered in one task.
-    """
-    q = exact_quantiles(_valued(store), ["product_category"], F.col("total_price"), {"median": 0.5, "p90": 0.9}, bucket_width)
+def order_value_percentiles(store: DataFrame) -> DataFrame:
+    """Per category: orders, exact median and 90th percentile of order value (linear interpolation)."""
+    q = exact_quantiles(_valued(store), ["product_category"], F.col("total_price"), {"median": 0.5, "p90": 0.9})
     return q.select("product_category", F.col("n").alias("orders"), "median", "p90")
 
 
@@ -263,16 +258,14 @@ def repeat_customer_rate(store: DataFrame, window_days: int = 30) -> DataFrame:
     only for a different row) and at most 30 days after it.
     """
     rows = _customer_order_rows(store, [])
-    first = rows.groupBy("customer_id").agg(F.min(F.struct("order_timestamp", "order_id")).alias("_first"))
-    joined = rows.join(first, "customer_id")
-    first_ts = F.col("_first")["order_timestamp"]
-    later = (F.col("order_timestamp") > first_ts) | (
-        (F.col("order_timestamp") == first_ts) & (F.col("order_id") != F.col("_first")["order_id"])
-    )
-    within = F.col("order_timestamp") <= first_ts + F.expr(f"INTERVAL {window_days} DAYS")
-    per_customer = joined.groupBy("customer_id").agg(
-        F.first(first_ts).alias("first_order"), F.max((later & within).cast("int")).alias("_returned")
+    # each task passes on a customer's two earliest orders at most, however many there are
+    by_time = Window.partitionBy("customer_id").orderBy("order_timestamp", "order_id")
+    earliest = rows.withColumn("_place", F.dense_rank().over(by_time)).where("_place <= 2")
+    per_customer = earliest.groupBy("customer_id").agg(
+        F.min("order_timestamp").alias("first_order"), F.max(F.when(F.col("_place") == 2, F.col("order_timestamp"))).alias("_second")
     )
+    within = F.col("_second") <= F.col("first_order") + F.expr(f"INTERVAL {window_days} DAYS")
+    per_customer = per_customer.withColumn("_returned", F.coalesce(within, F.lit(False)).cast("int"))
     return (
         per_customer.groupBy(F.trunc(F.col("first_order"), "month").alias("month"))
         .agg(F.count(F.lit(1)).alias("new_customers"), F.sum("_returned").cast("long").alias("returned"))

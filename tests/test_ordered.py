@@ -56,7 +56,7 @@ def test_exact_quantiles_match_sorting(spark):
     rows = [(k, float(v)) for k, v in ((r[0], r[1]) for r in _rows(500))]
     rows += [(9, 5.0)]  # a group of one
     df = spark.createDataFrame(rows, "k int, v double")
-    got = {r["k"]: (r["n"], r["p50"], r["p90"]) for r in exact_quantiles(df, ["k"], F.col("v"), {"p50": 0.5, "p90": 0.9}, 7.0).collect()}
+    got = {r["k"]: (r["n"], r["p50"], r["p90"]) for r in exact_quantiles(df, ["k"], F.col("v"), {"p50": 0.5, "p90": 0.9}).collect()}
     by = {}
     for k, v in rows:
         by.setdefault(k, []).append(v)
