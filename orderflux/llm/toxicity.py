@@ -1,12 +1,13 @@
 """Toxicity scores from a subsequence string kernel.
 
-Two words are similar when they share subsequences of three characters, each counted less the
-more it is stretched; an insult with gaps or inserted characters therefore still resembles
-itself. A support vector machine in the space that Nyström landmarks span tells insulting words
-from others. Which words insult is learned from labelled texts: those found in many different
-surroundings of toxic texts and hardly anywhere else. The kernel is a sum over subsequences, so
-the trained machine folds into one table of subsequence weights, and a word is scored by adding
-up its entries. A text is as toxic as its worst word.
+Two windows of up to three words are similar when they share subsequences of three characters, each
+counted less the more it is stretched; an insult with gaps, punctuation or inserted characters
+therefore still resembles itself. A support vector machine in the space that Nyström landmarks span
+tells insulting windows from others. Which windows insult is learned from labelled texts: those found
+in many different surroundings of toxic texts and hardly anywhere else; what looks most like them in
+harmless texts serves as counterexample. The kernel is a sum over subsequences, so the trained machine
+folds into one table of subsequence weights, and a window is scored by adding up its entries. A text is
+as toxic as its worst window.
 """
 
 from __future__ import annotations
@@ -27,12 +28,14 @@ from orderflux.llm.common import WORD_BYTES, WorkerModel, alphanumeric_words, id
 SAMPLE_TEXTS = {1: 1500, 0: 4500}
 #: Words of each kind the machine is trained on at most, and landmarks among them.
 SAMPLE_WORDS, LANDMARKS = 3000, 256
+#: Words in a window at most.
+WINDOW = 3
 #: First characters by which words count as forms of one.
 STEM = 5
 #: Times that harmless words which the machine takes for insults are added to its examples.
 ROUNDS = 2
-#: Copies of each insult with a character put in, so that the machine learns to see through it.
-DISGUISES = 4
+#: Copies of each insult with a character put in, and with a gap, so that the machine learns to see through both.
+DISGUISES, GAPS = 4, 4
 #: What one more character of stretch leaves of a subsequence's weight, and the longest stretch that counts.
 DECAY, SPAN = 0.7, 6
 #: Characters fall into 64 kinds: word edges, letters, digits, and the bytes of others by remainder.
@@ -40,16 +43,23 @@ KINDS = np.array([b - 96 if 97 <= b <= 122 else 27 if 48 <= b <= 57 else 28 + b
 #: A word spelled with single characters: three or more in a row.
 SPELLED = re.compile(rb"(?: +[^ ](?= )){3,}")
 REPEATED = re.compile(rb"(.)\1{2,}", re.DOTALL)
-#: Words a worker remembers the scores of, before a new batch of texts.
-REMEMBERED = 500_000
+#: Words of a text that are scored in one piece, and bytes of all texts scored at once, about.
+PIECE, BLOCK = 50_000, 1 << 19
 
 
 def text_words(text: bytes | None) -> set[bytes]:
-    """The distinct words of a text, and those it spells with single characters."""
-    words = set(alphanumeric_words(text))
-    if text:
-        words.update(m[0].replace(b" ", b"") for m in SPELLED.finditer(b" " + text.translate(WORD_BYTES) + b" "))
-    return words
+    """The words of a text in running order, in pieces that share a window's reach, and those it spells with single characters."""
+    words = alphanumeric_words(text)
+    if not words:
+        return set()
+    found = {b" ".join(words[i : i + PIECE + WINDOW - 1]) for i in range(0, len(words), PIECE)}
+    found.update(m[0].replace(b" ", b"") for m in SPELLED.finditer(b" " + b" ".join(words) + b" "))
+    return found
+
+
+def total_weight(sizes: np.ndarray) -> np.ndarray:
+    """The squared weights of all subsequences in so many characters, edges included; at least 1."""
+    return np.maximum(sum(np.maximum(sizes - span + 1, 0) * (span - 2) * DECAY ** (2 * (span - 3)) for span in range(3, SPAN + 1)), 1)
 
 
 def subsequences(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -63,7 +73,6 @@ def subsequences(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray
     sizes = np.array([len(w) + 2 for w in words])
     owner, kind = np.repeat(np.arange(len(words)), sizes), KINDS[data]
     owners, numbers, weights = [], [], []
-    norm = np.zeros(len(words))
     for span in range(3, SPAN + 1):
         same = owner[: 1 - span] == owner[span - 1 :]
         at = np.flatnonzero(same)
@@ -71,9 +80,8 @@ def subsequences(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray
             owners.append(owner[at])
             numbers.append(kind[at] << 12 | kind[at + middle] << 6 | kind[at + span - 1])
             weights.append(np.full(len(at), DECAY ** (span - 3)))
-        norm += np.maximum(sizes - span + 1, 0) * (span - 2) * DECAY ** (2 * (span - 3))
     owners = np.concatenate(owners)
-    return owners, np.concatenate(numbers), np.concatenate(weights) / np.sqrt(np.maximum(norm, 1))[owners]
+    return owners, np.concatenate(numbers), np.concatenate(weights) / np.sqrt(total_weight(sizes))[owners]
 
 
 def kernel(words: list[bytes], landmarks: list[bytes]) -> np.ndarray:
@@ -126,30 +134,64 @@ class ToxicityModel:
 
 
 class TextScorer:
-    """Margins of whole texts, with the words seen so far remembered."""
+    """The worst window of whole texts."""
 
     def __init__(self, model: ToxicityModel):
-        self.model, self.known = model, {}
-
-    def margins(self, texts: pa.Array) -> np.ndarray:
-        """The largest word margin of each text; that of an empty word where a text has none."""
-        out = np.empty(len(texts))
-        for start in range(0, len(texts), 500):
-            found = [text_words(t.as_py()) or {b""} for t in texts[start : start + 500]]
-            if len(self.known) > REMEMBERED:
-                self.known = {}
-            new = [*set().union(*found).difference(self.known)]
-            self.known.update(zip(new, self.model.word_margins(new).tolist()))
-            out[start : start + len(found)] = [max(map(self.known.__getitem__, words)) for words in found]
-        return out
+        self.model = model
+
+    def worst(self, texts: pa.Array) -> tuple[np.ndarray, list[bytes]]:
+        """The largest window margin of each text, and that window; those of an empty word where a text has none."""
+        margins, windows = np.full(len(texts), self.model.bias), [b""] * len(texts)
+        pieces, owners, size = [], [], 0
+        for i, text in enumerate(texts):
+            found = text_words(text.as_py())
+            pieces += found
+            owners += [i] * len(found)
+            size += sum(map(len, found))
+            if pieces and (size > BLOCK or i == len(texts) - 1):
+                self._score(pieces, np.array(owners), margins, windows)
+                pieces, owners, size = [], [], 0
+        if pieces:
+            self._score(pieces, np.array(owners), margins, windows)
+        return margins, windows
+
+    def _score(self, pieces: list[bytes], owners: np.ndarray, margins: np.ndarray, windows: list[bytes]) -> None:
+        """Add up each subsequence at the first word it touches, by how many more it reaches, and windows from these sums."""
+        pieces = [REPEATED.sub(rb"\1", p) for p in pieces]
+        body = b" " + b"  ".join(pieces) + b" "
+        data = np.frombuffer(body, np.uint8)
+        kind, blank = KINDS[data], data == 32
+        piece = np.repeat(np.arange(len(pieces)), [len(p) + 2 for p in pieces])
+        begins, ends = np.flatnonzero(blank[:-1] & ~blank[1:]) + 1, np.flatnonzero(~blank[:-1] & blank[1:]) + 1
+        last = np.cumsum(np.concatenate([[False], blank[:-1] & ~blank[1:]])) - 1
+        first = last + blank  # an edge belongs to the words on both sides
+        sums = np.zeros(len(begins) * WINDOW)
+        for span in range(3, SPAN + 1):
+            outer = kind[: 1 - span] << 12 | kind[span - 1 :]
+            value = sum(self.model.table[outer | kind[m : len(kind) - span + 1 + m] << 6] for m in range(1, span - 1)) * DECAY ** (span - 3)
+            reach = last[span - 1 :] - first[: 1 - span]
+            kept = (piece[: 1 - span] == piece[span - 1 :]) & (reach < WINDOW)
+            sums += np.bincount((first[: 1 - span] * WINDOW + reach)[kept], value[kept], len(sums))
+        sums = sums.reshape(-1, WINDOW)
+        of, best, length = piece[begins], np.full(len(begins), -np.inf), np.ones(len(begins), np.int64)
+        for n in range(1, min(WINDOW, len(begins)) + 1):
+            count = len(begins) - n + 1
+            total = sum(sums[k : k + count, reach] for reach in range(n) for k in range(n - reach))
+            margin = total / np.sqrt(total_weight(ends[n - 1 :] - begins[:count] + 2)) + self.model.bias
+            better = np.flatnonzero((of[:count] == of[n - 1 :]) & (margin > best[:count]))
+            best[better], length[better] = margin[better], n
+        text = owners[of]
+        order = np.lexsort([best, text])
+        for at in order[np.flatnonzero(np.diff(text[order], append=-1))].tolist():
+            margins[text[at]], windows[text[at]] = best[at], body[begins[at] : ends[at + length[at] - 1]]
 
 
 def _word_surroundings(batches):
-    """For each word of a labelled text, a hash of the words before and after it."""
+    """For each window of a labelled text, a hash of the words before and after it."""
     for batch in batches:
         for label, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-            words = alphanumeric_words(text.as_py())
-            found = {(w, crc32(a + b" " + b)) for a, w, b in zip([b"", *words[:-1]], words, [*words[1:], b""])}
+            words = [b"", *alphanumeric_words(text.as_py()), b""]
+            found = {(b" ".join(words[i : i + n]), crc32(words[i - 1] + b" " + words[i + n])) for n in range(1, WINDOW + 1) for i in range(1, len(words) - n)}
             yield pa.record_batch({"word": pa.array([w for w, _ in found], pa.binary()), "around": pa.array([a for _, a in found], pa.int64()), "toxic": pa.array([label] * len(found), pa.int32())})
 
 
@@ -158,11 +200,11 @@ def _listed(words: DataFrame) -> list[bytes]:
 
 
 def sorted_words(sample: DataFrame) -> tuple[list[bytes], DataFrame]:
-    """Words that mark toxic texts, at most ``SAMPLE_WORDS``, and a table of other words ``word, n``, from ``toxic, text``.
+    """Windows that mark toxic texts, and a table of other windows ``word, n``, from ``toxic, text``.
 
-    A word counts once for each different pair of neighbours, so copies of a text add nothing. It marks toxic texts when
-    nine in ten of its surroundings are toxic and chance is ruled out for all words tried, either for the word itself or
-    for all words that begin like it: languages inflect their insults.
+    Of single words and of longer windows without any of these, at most ``SAMPLE_WORDS`` each are given. A window counts once for each different pair of neighbours, so copies of a text add nothing. It marks toxic texts when
+    nine in ten of its surroundings are toxic and chance is ruled out for all windows tried, either for itself or, for a
+    single word, for all words that begin like it: languages inflect their insults.
     """
     found = sample.select("toxic", "text").mapInArrow(_word_surroundings, "word binary, around bigint, toxic int").distinct()
     words = saved(found.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.count("*").alias("n")), "toxicity")
@@ -173,10 +215,15 @@ def sorted_words(sample: DataFrame) -> tuple[list[bytes], DataFrame]:
     evidence = F.col("toxic") * F.log(share / usual) + (F.col("n") - F.col("toxic")) * F.coalesce(F.log((1 - share) / (1 - usual)), F.lit(0.0))
     marks = (share > 0.9) & (evidence > math.log(tried) + 5)
     stem = F.substring("word", 1, STEM)
-    stems = words.where(F.octet_length("word") >= STEM).groupBy(stem.alias("stem")).agg(F.sum("toxic").alias("toxic"), F.sum("n").alias("n")).where(marks)
-    inflected = words.join(stems.select("stem"), stem == F.col("stem"), "left_semi").where(share > 0.9)
-    insults = words.where(marks).union(inflected).distinct()
-    return _listed(insults.orderBy(F.desc("toxic"), "word")), words.where((share < 0.5) & (F.col("n") > 1)).select("word", "n")
+    single = words.where(~F.contains("word", F.lit(b" ")))
+    stems = single.where(F.octet_length("word") >= STEM).groupBy(stem.alias("stem")).agg(F.sum("toxic").alias("toxic"), F.sum("n").alias("n")).where(marks)
+    inflected = single.join(stems.select("stem"), stem == F.col("stem"), "left_semi").where(share > 0.9)
+    insults = _listed(single.where(marks).union(inflected).distinct().orderBy(F.desc("toxic"), "word"))
+    parts = F.split(F.decode("word", "ISO-8859-1"), " ")
+    phrases = words.where(F.contains("word", F.lit(b" ")) & marks)
+    if insults:
+        phrases = phrases.where(~F.arrays_overlap(parts, F.lit([w.decode("latin-1") for w in insults])))
+    return insults + _listed(phrases.orderBy(F.desc("toxic"), "word")), words.where((share < 0.5) & (F.col("n") > 1)).select("word", "n")
 
 
 def disguised(word: bytes, draw: np.random.Generator) -> bytes:
@@ -185,11 +232,17 @@ def disguised(word: bytes, draw: np.random.Generator) -> bytes:
     return word[:at] + bytes([draw.choice(np.frombuffer(b"aehnoqtuxz0123", np.uint8))]) + word[at:]
 
 
+def parted(word: bytes, draw: np.random.Generator) -> bytes:
+    """The word with a gap somewhere inside, between two characters or in place of one."""
+    at = draw.integers(1, max(2, len(word) - 1))
+    return word[:at] + b" " + word[at + draw.integers(2) :]
+
+
 def train_words(insults: list[bytes], others: list[bytes], seed: int = 1) -> ToxicityModel:
     """Fit the machine on words of both kinds, and insults with inserted characters, and fold it into a table."""
     draw = np.random.default_rng(seed)
     plain = len(insults)
-    insults = [*insults, *(disguised(w, draw) for w in insults for _ in range(DISGUISES))]
+    insults = [*insults, *(disguised(w, draw) for w in insults for _ in range(DISGUISES)), *(parted(w, draw) for w in insults for _ in range(GAPS))]
     marks = [*draw.permutation(np.array(insults, object))[: LANDMARKS // 2], *draw.permutation(np.array(others, object))[: LANDMARKS // 2]]
     values, vectors = np.linalg.eigh(kernel(marks, marks))
     kept = values > 1e-6 * values.max()
@@ -236,7 +289,10 @@ def fit(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str =
     spark = docs.sparkSession
     for _ in range(ROUNDS):  # again with the harmless words that look most like insults so far
         scorer = WorkerModel(spark.sparkContext.broadcast(train_words(insults, others)), TextScorer)
-        others = sorted({*others, *_listed(rest.orderBy(F.desc(text_margin(F.col("word"), scorer)), "word"))})
+        worst = F.arrow_udf(lambda texts, scorer=scorer: pa.array(scorer().worst(texts)[1], pa.binary()), "binary")
+        harmless = {bytes(r["word"]) for r in sample.where("toxic = 0").select(worst("text").alias("word")).distinct().collect()}
+        harmless = {w for w in harmless if not any(b" %b " % i in b" %b " % w for i in insults)}
+        others = sorted({*others, *harmless, *_listed(rest.orderBy(F.desc(text_margin(F.col("word"), scorer)), "word"))})
     model = train_words(insults, others)
     scorer = WorkerModel(spark.sparkContext.broadcast(model), TextScorer)
     seen = sample.select("toxic", text_margin(F.col("text"), scorer).alias("margin")).toPandas()
@@ -246,7 +302,7 @@ def fit(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str =
 
 
 def text_margin(text: Column, scorer: WorkerModel) -> Column:
-    return F.arrow_udf(lambda texts: pa.array(scorer().margins(texts)), "double")(text.cast("binary"))
+    return F.arrow_udf(lambda texts: pa.array(scorer().worst(texts)[0]), "double")(text.cast("binary"))
 
 
 def score_texts(docs: DataFrame, model: ToxicityModel, text: str = "text", into: str = "toxicity") -> DataFrame:

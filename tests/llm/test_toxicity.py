@@ -36,6 +36,29 @@ def test_folded_table_equals_the_machine_and_sees_through_inserted_characters():
     assert min(margin[w] for w in ws[:4]) > max(margin[w] for w in ws[4:])
 
 
+def test_worst_window_equals_scoring_each_window_alone():
+    model = tx.ToxicityModel(np.random.default_rng(1).normal(size=1 << 18), -0.3)
+    texts = [b"you are a b c d!", None, b"Sooooo i-d i.o.t x", "über uns".encode(), b"", b"one"]
+    margins, worst = tx.TextScorer(model).worst(tx.pa.array(texts, tx.pa.binary()))
+    for text, margin, window in zip(texts, margins, worst):
+        windows = {b""} if not tx.text_words(text) else set()
+        for piece in tx.text_words(text):
+            ws = piece.split()
+            windows |= {b" ".join(ws[i : i + n]) for n in range(1, tx.WINDOW + 1) for i in range(len(ws) - n + 1)}
+        assert np.isclose(margin, model.word_margins([*windows]).max()) and np.isclose(margin, model.word_margins([window])[0])
+
+
+def test_finds_phrases_of_ordinary_words_and_insults_split_by_punctuation(spark):
+    """Made-up texts: ``jump`` and ``overboard`` are harmless alone, and toxic together."""
+    ends = ["jump overboard", "clown", "jump", "overboard", "", "jump then go", "go overboard"]
+    texts = [f"{words(15, i)} {ends[i % 7]} {words(15, -i)}" for i in range(1, 701)]
+    unseen = [f"{words(15, 1000 + i)} {end} {words(15, 2000 + i)}" for i, end in enumerate(["jump overboard", "cl-own", "c.lown", "jump", "overboard", ""])]
+    docs = documents(spark, texts + unseen)
+    labels = docs.where(f"doc_id < {len(texts)}").selectExpr("doc_id", "cast((doc_id + 1) % 7 < 2 as int) as toxic")
+    got = {r["doc_id"] - len(texts): r["toxicity"] for r in tx.score_texts(docs, tx.fit(docs, labels)).where(f"doc_id >= {len(texts)}").collect()}
+    assert min(got[i] for i in range(3)) >= 0.3 > max(got[i] for i in range(3, 6)), got
+
+
 def labelled(spark):
     """Made-up texts of which every fifth is toxic, by a word that no other text has."""
     texts = [f"{words(30, i)} {'clown ' + words(3, -i) if i % 5 == 0 else ''}" for i in range(1, 301)]
