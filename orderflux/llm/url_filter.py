@@ -108,12 +108,12 @@ class UrlModel:
 
 
 def fit(labelled: DataFrame, sample_urls: int = SAMPLE_URLS) -> UrlModel:
-    """Fit the trees on ``url, blocked`` (boolean): at most ``sample_urls`` rows, the first by a hash of the URL.
+    """Fit the trees on ``url, blocked`` (boolean): at most ``sample_urls`` different rows, the first by a hash of the URL.
 
     Rows with a null are ignored. Without examples of both kinds there is nothing to tell apart, and the model allows
     every URL.
     """
-    rows = labelled.where("url is not null and blocked is not null").select("url", F.col("blocked").cast("double").alias("label"))
+    rows = labelled.where("url is not null and blocked is not null").select("url", F.col("blocked").cast("double").alias("label")).distinct()
     sample = rows.orderBy(F.xxhash64("url"), "url", "label").limit(sample_urls).persist()
     if sample.agg(F.count_distinct("label")).first()[0] < 2:
         sample.unpersist()

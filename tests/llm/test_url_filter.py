@@ -57,6 +57,12 @@ def test_trees_learn_labelled_urls_and_one_kind_teaches_nothing(spark):
     assert uf.judge_urls(table(spark).limit(0)).count() == 0
 
 
+def test_copies_of_a_url_do_not_fill_the_sample(spark):
+    urls = spark.createDataFrame([(f"http://h{i}.example.com/", bool(i % 2)) for i in range(20)], "url string, blocked boolean")
+    first = urls.orderBy(uf.F.xxhash64("url")).limit(1)
+    assert uf.fit(urls.union(first.crossJoin(spark.range(100)).drop("id")), sample_urls=20).trees is not None
+
+
 def test_report_judges_every_page(spark):
     folder = data_dir("sf0.001")
     out = uf.page_verdicts(spark, folder)
