@@ -214,8 +214,8 @@ def whiten(vectors: DataFrame, column: str = "embedding", components: int = 16)
         empty = "int component, bigint n, bigint deviation, double whitened, double explained, double identity_error"
         return vectors.limit(0).select(*kept, *[F.lit(None).cast(c.split()[0]).alias(c.split()[1]) for c in empty.split(", ")])
     error = identity_error(distinct, dimensions, model)
-    found = apply(vectors, model, column, into).where(F.col(into).isNotNull())
-    found = found.select(*kept, F.col(into), F.posexplode(F.col(into).whitened).alias(place, value))
+    # vectors that aren't usable have no list of values and so give no rows
+    found = apply(vectors, model, column, into).select(*kept, F.col(into), F.posexplode(F.col(into).whitened).alias(place, value))
     return found.select(
         *kept,
         (F.col(place) + 1).alias("component"),
