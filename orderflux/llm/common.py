@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from typing import Any
 
+import numpy as np
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -62,6 +63,16 @@ def blank_separated_words(text: bytes | None) -> list[bytes]:
     return text.lower().split() if text else []
 
 
+def size_blocks(sizes: np.ndarray, limit: int) -> Iterator[slice]:
+    """Slices of neighbours whose sizes add up to about ``limit`` at most, or of a single larger one."""
+    ends = np.cumsum(sizes)
+    at = 0
+    while at < len(sizes):
+        upto = max(at + 1, int(np.searchsorted(ends, (ends[at - 1] if at else 0) + limit, "right")))
+        yield slice(at, upto)
+        at = upto
+
+
 class WorkerModel:
     """A model that each task builds from broadcast data when it first needs it."""
 

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from orderflux.llm.common import WORD_BYTES, free_name, read_table, saved
+from orderflux.llm.common import WORD_BYTES, free_name, read_table, saved, size_blocks
 
 #: Distances from the end that the table covers; longer runs are folded in blocks of this size.
 DISTANCES = 64
@@ -80,16 +80,6 @@ def span_checksums(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) ->
     return state ^ np.array([zlib.crc32(bytes(n)) for n in distinct.tolist()], np.uint32)[which]
 
 
-def _blocks(sizes: np.ndarray, limit: int) -> Iterator[slice]:
-    """Slices of neighbours whose sizes add up to about ``limit`` at most, or of a single larger one."""
-    ends = np.cumsum(sizes)
-    at = 0
-    while at < len(sizes):
-        upto = max(at + 1, int(np.searchsorted(ends, (ends[at - 1] if at else 0) + limit, "right")))
-        yield slice(at, upto)
-        at = upto
-
-
 def text_buckets(texts: pa.Array, runs: int, buckets: int) -> Iterator[tuple[slice, np.ndarray, list[tuple[np.ndarray, np.ndarray]]]]:
     """For blocks of texts: which they are, their numbers of words, and pairs of (text in the block, bucket) of their word runs."""
     texts = texts.fill_null("").cast(pa.large_string())
@@ -97,7 +87,7 @@ def text_buckets(texts: pa.Array, runs: int, buckets: int) -> Iterator[tuple[sli
         return
     bounds = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
     content = np.frombuffer(texts.buffers()[2] or b"", np.uint8)
-    for block in _blocks(np.diff(bounds), TEXT_BLOCK):
+    for block in size_blocks(np.diff(bounds), TEXT_BLOCK):
         cuts = bounds[block.start : block.stop + 1]
         data = LOWERED[content[cuts[0] : cuts[-1]]]
         cuts = cuts - cuts[0]
@@ -120,7 +110,7 @@ def text_buckets(texts: pa.Array, runs: int, buckets: int) -> Iterator[tuple[sli
             last = last[owner[last] == owner[last - more]]
             begin = places[last - more]
             size = places[last] + lengths[last] - begin
-            for part in _blocks(size, RUN_BLOCK):
+            for part in size_blocks(size, RUN_BLOCK):
                 found.append((owner[last[part]], span_checksums(joined, begin[part], size[part]) % buckets))
         yield block, np.bincount(owner, minlength=block.stop - block.start), found
 

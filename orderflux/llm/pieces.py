@@ -11,23 +11,28 @@ from __future__ import annotations
 import codecs
 import os
 import re
-from functools import lru_cache
+from collections.abc import Iterator
 from heapq import heapify, heappop, heappush
 from struct import Struct
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderflux.llm.common import WorkerModel, read_table
+from orderflux.llm.common import WorkerModel, read_table, size_blocks
 
 SPACE = "▁"  # stands for a space inside pieces
 NORMAL, UNKNOWN, CONTROL, BYTE = 1, 2, 3, 6  # kinds of pieces in model files
 
-#: Chunks of a text that a worker remembers. Longer ones than this many characters are not words and are not remembered.
-REMEMBERED, WORD_LENGTH = 300_000, 60
+#: Chunks of a text that a worker remembers, twice this number at most. Longer ones than this many characters are not words and are not remembered.
+REMEMBERED, WORD_LENGTH = 400_000, 60
+
+#: Bytes of text that are encoded before their pieces are handed on.
+TEXT_BLOCK = 1 << 20
+
 PAIR = Struct("=ii")
 
 
@@ -148,7 +153,8 @@ class PieceCodec:
         self.control = np.array(model.kinds) == CONTROL
         self.surfaces = [self._surface(i) for i in range(len(model.pieces))]
         self.chunk_pattern = self._chunks()
-        self.remembered = lru_cache(REMEMBERED)(self._pieces)
+        self.recent: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def _surface(self, i: int) -> bytes:
         piece, kind = self.model.pieces[i], self.model.kinds[i]
@@ -157,12 +163,17 @@ class PieceCodec:
         return {CONTROL: "", UNKNOWN: " ⁇ "}.get(kind, piece.replace(SPACE, " ")).encode()
 
     def _chunks(self) -> re.Pattern:
-        """Cuts a text where no piece can reach across: before a space, and around characters that no longer piece has."""
+        """Cuts a text where no piece can reach across: before spaces, and between characters that no piece joins."""
         longer = [p for p in self.known if len(p) > 1]
         if any(SPACE in p.lstrip(SPACE) for p in longer):
             return re.compile(".+", re.DOTALL)
-        joining = "".join(map(re.escape, sorted({c for p in longer for c in p} - {SPACE})))
-        return re.compile(f"{SPACE}*[{joining}]+|{SPACE}+|.", re.DOTALL)
+        groups: dict[str, set[str]] = {}
+        for piece in longer:
+            together = {*piece} - {SPACE}
+            together = together.union(*(groups.get(c, ()) for c in together))
+            groups.update(dict.fromkeys(together, together))
+        found = sorted({id(g): "".join(sorted(g)) for g in groups.values()}.values(), key=len, reverse=True)
+        return re.compile("|".join([f"{SPACE}*[{re.escape(g)}]+" for g in found] + [f"{SPACE}+", "."]), re.DOTALL)
 
     def _merge_word(self, symbols: list[str]) -> list[str]:
         """Merge neighbouring symbols, best score first and leftmost first among equals, by looking through all pairs."""
@@ -204,6 +215,15 @@ class PieceCodec:
                         heappush(queue, place * size + left)
         return [symbol for symbol in symbols if symbol is not None]
 
+    def _remembered(self, chunk: str) -> bytes:
+        """The pieces of a chunk that was not seen of late; chunks that don't come back are forgotten in time."""
+        if len(chunk) > WORD_LENGTH:
+            return self._pieces(chunk)
+        if len(self.recent) >= REMEMBERED:
+            self.recent, self.older = {}, self.recent
+        self.recent[chunk] = pieces = self.recent.get(chunk) or self.older.get(chunk) or self._pieces(chunk)
+        return pieces
+
     def _pieces(self, chunk: str) -> bytes:
         """Id and length in bytes of each piece of a chunk, as 32-bit numbers in turn."""
         symbols = (self._merge_word if len(chunk) <= WORD_LENGTH else self._merge_long)([*chunk])
@@ -237,7 +257,9 @@ class PieceCodec:
         """Ids of the pieces, and the first byte of the text that each stands for and the one after its last."""
         normalized, source = self.normalize(text.encode())
         chunks = self.chunk_pattern.findall(normalized)
-        found = [self.remembered(c) if len(c) <= WORD_LENGTH else self._pieces(c) for c in chunks]
+        found = [*map(self.recent.get, chunks)]
+        if None in found:
+            found = [self._remembered(chunk) if pieces is None else pieces for chunk, pieces in zip(chunks, found)]
         ids, lengths = np.frombuffer(b"".join(found), np.int32).reshape(-1, 2).T
         ends = np.cumsum(lengths)
         return ids, source[ends - lengths], source[ends]
@@ -280,16 +302,20 @@ def encode_pieces(docs: DataFrame, model: str | None = None, text: str = "text",
     """
     codec = WorkerModel(docs.sparkSession.sparkContext.broadcast(read_model(model or default_model())), _codec)
 
-    @F.arrow_udf("struct<ids:array<int>,starts:array<int>,ends:array<int>,decoded:string>")
-    def encode(texts: pa.Array) -> pa.Array:
-        found = [codec().encode(t.as_py() or "") for t in texts]
+    def encoded(texts: list[str]) -> pa.Array:
+        found = [codec().encode(t) for t in texts]
         bounds = pa.array(np.cumsum([0, *(len(ids) for ids, _, _ in found)]), pa.int32())
-        lists = [
-            pa.ListArray.from_arrays(bounds, pa.array(np.concatenate([[], *column]).astype(np.int32))) for column in zip(*found)
-        ] or [pa.array([], pa.list_(pa.int32()))] * 3
+        lists = [pa.ListArray.from_arrays(bounds, pa.array(np.concatenate(column), pa.int32())) for column in zip(*found)]
         decoded = pa.array([codec().decode(ids) for ids, _, _ in found], pa.string())
         return pa.StructArray.from_arrays([*lists, decoded], ["ids", "starts", "ends", "decoded"])
 
+    @F.arrow_udf("struct<ids:array<int>,starts:array<int>,ends:array<int>,decoded:string>")
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            sizes = pc.binary_length(batch).fill_null(0).to_numpy(zero_copy_only=False)
+            for block in size_blocks(sizes, TEXT_BLOCK):  # pieces take many times the room of their text
+                yield encoded([t or "" for t in batch[block].to_pylist()])
+
     return docs.withColumn(into, encode(F.col(text)))
 
 
