@@ -95,6 +95,19 @@ def store_daily_counts(store: DataFrame) -> DataFrame:
     )
 
 
+def store_files_by_date(rows: DataFrame) -> DataFrame:
+    """Per ``order_date`` of a store kept in files: orders, revenue and the number of files that hold them.
+
+    Many files per date are a reason to merge them.
+    """
+    by_file = rows.groupBy("order_date", F.input_file_name().alias("file")).agg(
+        F.count(F.lit(1)).alias("orders"), F.sum("total_price").cast(TOTAL_MONEY).alias("revenue")
+    )
+    return by_file.groupBy("order_date").agg(
+        F.sum("orders").alias("orders"), F.sum("revenue").cast(TOTAL_MONEY).alias("revenue"), F.count(F.lit(1)).cast("int").alias("files")
+    )
+
+
 def hourly_order_volume(store: DataFrame) -> DataFrame:
     """Per clock hour of order time: orders and their value."""
     return (

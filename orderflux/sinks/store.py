@@ -1,28 +1,39 @@
 """Keyed order stores that keep each order id once, even when batches replay.
 
-:class:`ParquetOrderStore` keeps an optional read-only base table (the orders
-stored before ingestion began) plus one folder per ingested micro-batch,
-``orders/writer=<w>/batch=<b>/order_date=<d>/``. A replayed batch overwrites
-only its own folder, and the key check of a batch reads every folder except
-its own, so a replay can neither duplicate nor erase rows. Side outputs
-(rejects, conflicts, quarantined batches, the batch log, the latest-orders
-snapshot) use the same ``writer=/batch=`` layout.
-
-:class:`JdbcOrderStore` keeps the rows in a database table whose primary key
-is ``order_id``: each batch is staged into its own table and copied with one
-``INSERT ... WHERE NOT EXISTS`` statement, so the database's key index does
-the check and a repeated batch inserts nothing.
+:class:`ParquetOrderStore` keeps the table as files by order date and, next to it, the same rows
+by ranges of order ids: the key index. A batch looks up its ids in the ranges it touches and reads
+nothing else of the table.
+
+Every batch writes its outputs (orders, keys, rejects, conflicts, totals) into folders of its own
+and then one row into the batch log, which lists these folders. Readers see only listed folders,
+so all outputs of a batch appear together or not at all, and a batch that is logged is never
+processed again. Merging small files works the same way: one row lists the new folders and the
+ones they replace.
+
+:class:`JdbcOrderStore` keeps the rows in a database table whose primary key is ``order_id``: each
+batch is staged into its own table and copied with one ``INSERT ... WHERE NOT EXISTS`` statement,
+so the database's key index does the check and a repeated batch inserts nothing.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from orderflux.schema import STORED, STORED_FIELDS
+from orderflux.schema import ORDER_ID_PATTERN, STORED, STORED_FIELDS
 from orderflux.tables import read_or_empty
 
 BATCH_COLUMNS = "writer string, batch bigint"
+LOG_COLUMNS = "status string, added array<string>, removed array<string>"
+
+#: Writers of rows that no batch brought: those stored before ingestion began, and merged files.
+IMPORTED, MERGED = "imported", "merged"
+
+#: A batch whose ids fall into more ranges than this looks them up in the whole index.
+MOST_RANGES = 10_000
+
+#: Rows per file of merged files; about 128 MB or more.
+ROWS_PER_FILE = 4_000_000
 
 SIDE_SCHEMAS = {
     "rejects": "topic string, partition int, offset bigint, timestamp timestamp, value_text string, violations array<string>",
@@ -51,82 +62,188 @@ ROWS_SCHEMA = STORED.simpleString()[len("struct<") : -1].replace(":", " ")
 
 
 class ParquetOrderStore:
-    """Keyed order table as Parquet files partitioned by order date."""
+    """Keyed order table as Parquet files by order date, with a key index and a batch log. Assumes one writer at a time.
+
+    ``base`` holds orders stored before ingestion began; they are copied in once, with the first batch.
+    ``range_digits`` sets the size of an id range: that many digits at the end of an order id are ignored.
+    """
 
-    def __init__(self, spark: SparkSession, root: str, base: DataFrame | None = None):
+    def __init__(self, spark: SparkSession, root: str, base: DataFrame | None = None, range_digits: int = 6):
         self.spark = spark
         self.root = root.rstrip("/")
         self.base = base
+        self.range_digits = range_digits
+        self._log: dict[str, Row] = {}
+        self._written: list[str] = []
+
+    # The batch log
+
+    def _load_log(self) -> dict[str, Row]:
+        rows = read_or_empty(self.spark, f"{LOG_COLUMNS}, part string", f"{self.root}/batch_log").collect()
+        self._log = {row["part"]: row for row in rows}
+        return self._log
+
+    def _listed(self, kind: str) -> list[str]:
+        """Folders of one kind of output that the log lists, as read last."""
+        removed = {folder for row in self._log.values() for folder in row["removed"] or ()}
+        added = [folder for row in self._log.values() for folder in row["added"] or ()]
+        return [folder for folder in added if folder.startswith(f"{kind}/") and folder not in removed]
+
+    def begin(self, writer: str, batch: int) -> bool:
+        """Prepare for a batch's outputs; false if the batch is logged already, so there is nothing to do."""
+        self._load_log()
+        if self.base is not None and _part(IMPORTED, 0) not in self._log:
+            self._written = []
+            self.write_rows(self.base, IMPORTED, 0)
+            self.commit(IMPORTED, 0, IMPORTED)
+        self._written = []
+        return _part(writer, batch) not in self._log
+
+    def commit(self, writer: str, batch: int, status: str, counts: dict[str, int] | None = None, removed: list[str] | None = None) -> None:
+        """Log a batch with its counts, which makes all its outputs visible in one step."""
+        names = ["records", "valid", "rejected", "new_orders", "conflicts"]
+        row = [(*[(counts or {}).get(n) for n in names], status, self._written, removed or [])]
+        schema = f"{', '.join(n + ' bigint' for n in names)}, {LOG_COLUMNS}"
+        self.write_side("batch_log", self.spark.createDataFrame(row, schema).coalesce(1), writer, batch)
+        self._load_log()
 
-    def path(self, kind: str) -> str:
-        return f"{self.root}/{kind}"
+    # Reading
 
-    def _read(self, schema: str, path: str) -> DataFrame:
-        # A store that has not written a folder yet holds no rows.
-        return read_or_empty(self.spark, schema, path)
+    def _read(self, kind: str, schema: str, folders: list[str] | None = None) -> DataFrame:
+        folders = self._listed(kind) if folders is None else folders
+        if not folders:  # nothing has been written yet
+            return self.spark.createDataFrame([], schema)
+        reader = self.spark.read.schema(schema).option("basePath", f"{self.root}/{kind}")
+        return reader.parquet(*[f"{self.root}/{folder}" for folder in folders]).drop("part")
 
-    # Reading
+    def rows(self) -> DataFrame:
+        """All rows of the table with the ``writer`` and ``batch`` that brought them and their ``order_date``."""
+        self._load_log()
+        return self._read("orders", f"{ROWS_SCHEMA}, {BATCH_COLUMNS}, order_date date")
 
     def appended(self) -> DataFrame:
-        """Rows added by ingestion, with ``writer``, ``batch`` and ``order_date``."""
-        schema = f"{ROWS_SCHEMA}, {BATCH_COLUMNS}, order_date date"
-        return self._read(schema, self.path("orders"))
+        """Rows added by ingestion."""
+        return self.rows().where(F.col("writer") != IMPORTED)
 
     def side(self, kind: str) -> DataFrame:
         """A side output with its ``writer`` and ``batch`` columns."""
-        return self._read(f"{SIDE_SCHEMAS[kind]}, {BATCH_COLUMNS}", self.path(kind))
-
-    def read(self) -> DataFrame:
-        """The whole keyed table: base rows and ingested rows, in stored columns."""
-        rows = self.appended().select(*STORED_FIELDS)
-        return rows if self.base is None else self.base.select(*STORED_FIELDS).unionByName(rows)
+        schema = f"{SIDE_SCHEMAS[kind]}, {BATCH_COLUMNS}"
+        if kind == "batch_log":
+            return read_or_empty(self.spark, schema, f"{self.root}/{kind}").where(~F.col("status").isin(IMPORTED, MERGED))
+        self._load_log()
+        return self._read(kind, schema)
 
     def read_dated(self) -> DataFrame:
-        """The whole table with ``order_date``, the calendar date of the order time."""
-        return self.read().withColumn("order_date", F.to_date("order_timestamp"))
+        """The whole keyed table in stored columns, with ``order_date``, by which its files are kept."""
+        rows = self.rows()
+        if self.base is not None and not self._log:  # no batch has arrived yet
+            rows = self.base.withColumn("order_date", F.to_date("order_timestamp"))
+        return rows.select(*STORED_FIELDS, "order_date")
+
+    def read(self) -> DataFrame:
+        """The whole keyed table in stored columns."""
+        return self.read_dated().drop("order_date")
 
     def batch_rows(self, writer: str, batch: int) -> DataFrame:
         """Rows that one batch added."""
-        a = self.appended()
-        return a.where((F.col("writer") == writer) & (F.col("batch") == batch)).select(*STORED_FIELDS)
+        return self.rows().where((F.col("writer") == writer) & (F.col("batch") == batch)).select(*STORED_FIELDS)
 
-    def existing(self, keys: DataFrame, writer: str, batch: int) -> DataFrame:
-        """Stored rows whose order id is among ``keys``, ignoring this batch's own folder.
+    def id_range(self) -> Column:
+        """The range of an order id: its number without the last digits, so that neighbouring ids share one."""
+        digits = F.substring("order_id", len("ORDER-") + 1, 50)
+        usual = F.col("order_id").rlike(ORDER_ID_PATTERN) & (F.length(digits) <= self.range_digits + 8)
+        return F.when(usual, F.concat(F.lit("n"), F.left(digits, F.length(digits) - self.range_digits))).otherwise("other")
 
-        Spark chooses the join from the sizes it measures.
-        """
-        others = self.appended().where(~((F.col("writer") == writer) & (F.col("batch") == batch))).select(*STORED_FIELDS)
-        rows = others if self.base is None else self.base.select(*STORED_FIELDS).unionByName(others)
-        return rows.join(keys, "order_id", "left_semi")
+    def existing(self, keys: DataFrame, writer: str, batch: int) -> DataFrame:
+        """Stored rows whose order id is among ``keys``, from the id ranges that the keys fall into."""
+        touched = keys.select(self.id_range().alias("r")).distinct().limit(MOST_RANGES + 1).collect()
+        folders = self._listed("keys")
+        if len(touched) <= MOST_RANGES:
+            ranges = {row["r"] for row in touched}
+            folders = [folder for folder in folders if folder.rsplit("=", 1)[1] in ranges]
+        return self._read("keys", f"{ROWS_SCHEMA}, id_range string", folders).select(*STORED_FIELDS).join(keys, "order_id", "left_semi")
 
     # Writing
 
     def write_rows(self, rows: DataFrame, writer: str, batch: int) -> None:
-        """Write one batch's new rows, replacing what an earlier attempt of it wrote.
+        """Write one batch's new rows by order date and by id range, replacing what an earlier attempt of it wrote.
 
-        The rebalance hint lets adaptive execution cluster rows by date (few
-        files per date) while splitting a date that holds most of the batch.
-        Rows are sorted by customer within each file and carry Parquet bloom
-        filters on ``order_id`` and ``customer_id``, so customer lookups and
-        key probes skip row groups that cannot match.
+        The rebalance hint lets adaptive execution keep rows of one folder together (few files) while splitting a
+        folder that holds most of the batch. Files are sorted by customer and carry Parquet bloom filters on
+        ``customer_id``, so customer lookups skip row groups that cannot match.
         """
-        out = (
-            rows.select(*STORED_FIELDS)
-            .withColumn("order_date", F.to_date("order_timestamp"))
-            .hint("rebalance", "order_date")
-            .sortWithinPartitions("order_date", "customer_id", "order_id")
-        )
+        rows = rows.select(*STORED_FIELDS, F.lit(writer).alias("writer"), F.lit(batch).cast("bigint").alias("batch"))
+        dated = rows.withColumn("order_date", F.to_date("order_timestamp"))
+        self._write_folders("orders", dated.hint("rebalance", "order_date"), _part(writer, batch))
+        keys = rows.select(*STORED_FIELDS, self.id_range().alias("id_range"))
+        self._write_folders("keys", keys.hint("rebalance", "id_range"), _part(writer, batch))
+
+    def _write_folders(self, kind: str, rows: DataFrame, part: str) -> None:
+        """Write rows into one folder per value of their last column and note these folders for the log."""
+        by, path = rows.columns[-1], f"{kind}/part={part}"
         (
-            out.write.mode("overwrite")
-            .option("parquet.bloom.filter.enabled#order_id", "true")
-            .option("parquet.bloom.filter.enabled#customer_id", "true")
-            .partitionBy("order_date")
-            .parquet(f"{self.path('orders')}/writer={writer}/batch={batch}")
+            rows.sortWithinPartitions(by, "customer_id" if kind == "orders" else "order_id")
+            .write.mode("overwrite").option("parquet.bloom.filter.enabled#customer_id", str(kind == "orders").lower())
+            .partitionBy(by).parquet(f"{self.root}/{path}")
         )
+        written = self.spark.read.schema(f"{by} string").parquet(f"{self.root}/{path}").select(by).distinct().collect()
+        self._written += [f"{path}/{by}={NO_VALUE if value is None else value}" for (value,) in written]
 
     def write_side(self, kind: str, rows: DataFrame, writer: str, batch: int) -> None:
         names = [c.split(" ")[0] for c in _columns(SIDE_SCHEMAS[kind])]
-        rows.select(*names).write.mode("overwrite").parquet(f"{self.path(kind)}/writer={writer}/batch={batch}")
+        if kind == "batch_log":
+            names += ["added", "removed"]
+        path = f"{kind}/part={_part(writer, batch)}"
+        rows = rows.select(*names, F.lit(writer).alias("writer"), F.lit(batch).cast("bigint").alias("batch"))
+        rows.write.mode("overwrite").parquet(f"{self.root}/{path}")
+        self._written.append(path)
+
+    # Merging
+
+    def merge_files(self, rows_per_file: int = ROWS_PER_FILE) -> int:
+        """Merge the files of each order date, and of each id range, that has several; returns how many folders were merged.
+
+        No row changes. Dates that are in one piece already are not touched, so merging again does nothing. An
+        interrupted merge leaves folders that no one reads. Replaced folders are no longer read either and may be
+        deleted once no reader is using them.
+        """
+        self._load_log()
+        run = sum(row["status"] == MERGED for row in self._log.values())
+        self._written, removed = [], []
+        schemas = {"orders": f"{ROWS_SCHEMA}, {BATCH_COLUMNS}, order_date date", "keys": f"{ROWS_SCHEMA}, id_range string"}
+        for kind, schema in schemas.items():
+            folders: dict[str, list[str]] = {}
+            for folder in self._listed(kind):
+                folders.setdefault(folder.rsplit("/", 1)[1], []).append(folder)
+            split = self._split_folders(kind, schema, rows_per_file)
+            old = [folder for value, same in folders.items() if len(same) > 1 or value in split for folder in same]
+            if old:
+                rows = self._read(kind, schema, old)
+                by = rows.columns[-1]
+                sizes = rows.groupBy(F.col(by).alias("_by")).agg(F.ceil(F.count(F.lit(1)) / rows_per_file).alias("_files"))
+                spread = rows.join(sizes, F.col(by).eqNullSafe(F.col("_by"))).withColumn("_file", F.pmod(F.xxhash64("order_id"), "_files"))
+                self._write_folders(kind, spread.repartition(by, "_file").select(*rows.columns), _part(MERGED, run))
+                removed += old
+        if removed:
+            self.commit(MERGED, run, MERGED, removed=removed)
+        return len(removed)
+
+    def _split_folders(self, kind: str, schema: str, rows_per_file: int) -> set[str]:
+        """Names of folders that hold more files than their rows need."""
+        rows = self._read(kind, schema)
+        by = rows.columns[-1]
+        files = rows.groupBy(F.col(by).cast("string").alias("value"), F.input_file_name().alias("file")).agg(F.count(F.lit(1)).alias("n"))
+        many = files.groupBy("value").agg(F.count(F.lit(1)).alias("files"), F.sum("n").alias("n")).where(F.col("files") > F.ceil(F.col("n") / rows_per_file))
+        return {f"{by}={NO_VALUE if row['value'] is None else row['value']}" for row in many.collect()}
+
+
+#: Name that Spark gives the folder of rows without a value.
+NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
+
+
+def _part(writer: str, batch: int) -> str:
+    """Name of the folders that one batch writes."""
+    return f"{writer}.{batch}"
 
 
 def _columns(ddl: str) -> list[str]:
@@ -177,32 +294,75 @@ class JdbcOrderStore(ParquetOrderStore):
     def read(self) -> DataFrame:
         return self._reader().option("dbtable", self.table).load().select(*STORED_FIELDS)
 
+    def read_dated(self) -> DataFrame:
+        return self.read().withColumn("order_date", F.to_date("order_timestamp"))
+
     def _stage(self, writer: str, batch: int, kind: str) -> str:
         return f"{self.table}_{kind}_{writer}_{batch}".upper()
 
+    def _execute(self, *statements: str) -> None:
+        """Run statements from the driver as one transaction."""
+        jvm = self.spark._jvm
+        properties = jvm.java.util.Properties()
+        for name, value in self.properties.items():
+            properties.setProperty(name, value)
+        if "driver" in self.properties:
+            loader = jvm.java.lang.Thread.currentThread().getContextClassLoader()
+            driver = jvm.java.lang.Class.forName(self.properties["driver"], True, loader).newInstance()
+            connection = driver.connect(self.url, properties)
+        else:
+            connection = jvm.java.sql.DriverManager.getConnection(self.url, properties)
+        try:
+            connection.setAutoCommit(False)
+            for statement in statements:
+                connection.createStatement().executeUpdate(statement)
+            connection.commit()
+        finally:
+            connection.rollback()
+            connection.close()
+
+    def _write_stage(self, rows: DataFrame, stage: str, types: str) -> None:
+        writer = rows.write.format("jdbc").option("url", self.url).options(**self.properties)
+        writer.option("dbtable", stage).option("createTableColumnTypes", types).mode("overwrite").save()
+
+    def _has(self, stage: str) -> bool:
+        try:
+            self._reader().option("query", f"SELECT COUNT(*) AS n FROM {stage} WHERE 1 = 0").load().collect()
+            return True
+        except Exception as error:
+            if "SQL" not in f"{type(error).__name__} {error}":
+                raise
+            return False
+
     def existing(self, keys: DataFrame, writer: str, batch: int) -> DataFrame:
-        """Stored rows for the batch's keys, joined inside the database through a key stage table."""
-        stage = self._stage(writer, batch, "keys")
-        keys.select("order_id").write.format("jdbc").option("url", self.url).options(**self.properties).option(
-            "dbtable", stage
-        ).option("createTableColumnTypes", "order_id VARCHAR(50)").mode("overwrite").save()
-        cols = ", ".join("t." + self._q(c) for c in STORED_FIELDS)
-        key = self._q("order_id")
+        """Stored rows for the batch's keys, joined inside the database through a key stage table.
+
+        Rows that an interrupted attempt of the same batch inserted don't count, so a replay reports what the first
+        attempt would have reported.
+        """
+        stage, own = self._stage(writer, batch, "keys"), self._stage(writer, batch, "rows")
+        self._write_stage(keys.select("order_id"), stage, "order_id VARCHAR(50)")
+        cols, key = ", ".join("t." + self._q(c) for c in STORED_FIELDS), self._q("order_id")
         query = f"SELECT {cols} FROM {self.table} t JOIN {stage} s ON t.{key} = s.{key}"
+        if self._has(own):
+            query += f" WHERE NOT EXISTS (SELECT 1 FROM {own} o WHERE o.{key} = t.{key})"
         return self._reader().option("query", query).load().select(*STORED_FIELDS)
 
     def write_rows(self, rows: DataFrame, writer: str, batch: int) -> None:
         """Stage the batch's rows, then insert those whose key the table lacks, in one statement."""
-        stage = self._stage(writer, batch, "rows")
-        rows.select(*STORED_FIELDS).write.format("jdbc").option("url", self.url).options(**self.properties).option(
-            "dbtable", stage
-        ).option("createTableColumnTypes", STAGE_TEXT_TYPES).mode("overwrite").save()
+        stage, key = self._stage(writer, batch, "rows"), self._q("order_id")
+        self._write_stage(rows.select(*STORED_FIELDS), stage, STAGE_TEXT_TYPES)
         cols = ", ".join(self._q(c) for c in STORED_FIELDS)
-        key = self._q("order_id")
-        insert = (
+        self._execute(
             f"INSERT INTO {self.table} ({cols}) SELECT {cols} FROM {stage} s "
             f"WHERE NOT EXISTS (SELECT 1 FROM {self.table} t WHERE t.{key} = s.{key})"
         )
-        # The statement runs when the reader opens its connection; it is idempotent,
-        # so running it again on a retried task or a replayed batch inserts nothing.
-        self._reader().option("sessionInitStatement", insert).option("query", f"SELECT COUNT(*) AS n FROM {stage}").load().collect()
+
+    def commit(self, writer: str, batch: int, status: str, *more, **options) -> None:
+        """Log the batch, then drop the tables it was staged in."""
+        super().commit(writer, batch, status, *more, **options)
+        stages = [self._stage(writer, batch, kind) for kind in ("keys", "rows")]
+        self._execute(*[f"DROP TABLE {stage}" for stage in stages if self._has(stage)])
+
+    def merge_files(self, rows_per_file: int = ROWS_PER_FILE) -> int:
+        raise NotImplementedError("the database looks after its own files")

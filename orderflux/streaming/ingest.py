@@ -12,10 +12,12 @@ the order count and value of the orders it newly stored, per category (or per
 customer and clock hour); summing the deltas gives running totals that each
 batch updates in time proportional to the batch.
 
-``foreachBatch`` is at-least-once; the store makes it exactly-once: a replayed
-batch id rewrites only its own output. Errors stop the query by default, so the
-failed batch replays on restart; the ``quarantine`` policy instead saves the
-whole batch aside and lets later batches go on.
+``foreachBatch`` is at-least-once; the store makes it exactly-once: the outputs
+of a batch become visible together when the batch is logged, and a logged batch
+is not processed again. Errors stop the query by default, so the failed batch
+replays on restart; the ``quarantine`` policy instead saves the whole batch
+aside, without any of its other outputs, and lets later batches go on.
+:func:`ingest_quarantined` stores such batches later.
 """
 
 from __future__ import annotations
@@ -29,8 +31,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from orderflux.functions.times import hour_start
-from orderflux.operators.contract import check_records
-from orderflux.operators.envelopes import distinct_records
+from orderflux.operators.contract import check_records, wire_columns
+from orderflux.operators.envelopes import arrival, distinct_records
 from orderflux.operators.keyed import differing_fields, first_by_arrival
 from orderflux.operators.topk import top_k
 from orderflux.schema import PAYLOAD_FIELDS, STORED_FIELDS
@@ -38,6 +40,9 @@ from orderflux.sinks.store import ParquetOrderStore
 
 LOG = logging.getLogger("orderflux.ingest")
 
+#: Ends the writer's name of batches that are ingested from the quarantine.
+AGAIN = "-again"
+
 
 def writer_name(checkpoint: str) -> str:
     """Stable name of the writer behind a checkpoint: restarts keep it, a new checkpoint gets a new one."""
@@ -81,101 +86,107 @@ class OrderBatchWriter:
             self.process(batch, batch_id)
         except Exception as err:
             LOG.error("batch %s failed, saving it to quarantine: %s", batch_id, err)
+            self.store.begin(self.writer, batch_id)
             saved = batch.withColumn("error", F.lit(f"{type(err).__name__}: {err}"))
             self.store.write_side("quarantine", saved, self.writer, batch_id)
-            status = self.store.spark.createDataFrame(
-                [(None, None, None, None, None, "quarantined")],
-                "records bigint, valid bigint, rejected bigint, new_orders bigint, conflicts bigint, status string",
-            )
-            self.store.write_side("batch_log", status, self.writer, batch_id)
+            self.store.commit(self.writer, batch_id, "quarantined")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
+        """Write all outputs of a batch and log it; a batch that is logged already is left alone."""
+        store = self.store
+        if not store.begin(self.writer, batch_id):
+            LOG.info("batch %s is stored already", batch_id)
+            return
         checked = distinct_records(
             check_records(batch, self.catalog).select(
-                "topic", "partition", "offset", "timestamp", "value_text", "violations", "valid",
-                *[F.col("typed")[c].alias(c) for c in STORED_FIELDS],
+                "topic", "partition", "offset", "timestamp", F.when(~F.col("valid"), F.col("value_text")).alias("value_text"),
+                "violations", "valid", *[F.col("typed")[c].alias(c) for c in STORED_FIELDS], *(["wire"] if self.preview else []),
             )
         ).persist(StorageLevel.MEMORY_AND_DISK)
         held = [checked]
         try:
-            totals = checked.agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum(F.col("valid").cast("long")), F.lit(0)).alias("v")).first()
-            records, valid_count = int(totals["n"]), int(totals["v"])
-            LOG.info("batch %s: %s records", batch_id, records)
-            if records == 0:
-                self._log(batch_id, 0, 0, 0, 0, 0, "empty")
+            totals = checked.agg(F.count(F.lit(1)).alias("n"), F.count_if("valid").alias("v")).first()
+            counts = {"records": totals["n"], "valid": totals["v"], "rejected": totals["n"] - totals["v"], "new_orders": 0, "conflicts": 0}
+            LOG.info("batch %s: %s records", batch_id, counts["records"])
+            if not counts["records"]:
+                store.commit(self.writer, batch_id, "empty", counts)
                 return
             if self.preview:
-                self.show_preview(batch, batch_id)
-            if records > valid_count:
+                self.show_preview(checked, batch_id)
+            if counts["rejected"]:
                 rejects = checked.where(~F.col("valid")).select("topic", "partition", "offset", "timestamp", "value_text", "violations")
-                self.store.write_side("rejects", rejects, self.writer, batch_id)
+                store.write_side("rejects", rejects, self.writer, batch_id)
 
             valid = checked.where(F.col("valid")).select("topic", "partition", "offset", "timestamp", *STORED_FIELDS)
-            first = first_by_arrival(valid)
-            keys = first.select("order_id")
-            existing = self.store.existing(keys, self.writer, batch_id).persist(StorageLevel.MEMORY_AND_DISK)
-            held.append(existing)
-            new = first.join(existing.select("order_id"), "order_id", "left_anti").select(*STORED_FIELDS).persist(StorageLevel.MEMORY_AND_DISK)
-            held.append(new)
-            new_count = new.count()
-            if new_count:
-                self.store.write_rows(new, self.writer, batch_id)
-
-            kept = existing.unionByName(new).select("order_id", *[F.col(c).alias("k_" + c) for c in PAYLOAD_FIELDS])
-            compared = valid.join(kept, "order_id").withColumn("fields", differing_fields("", "k_"))
-            conflicts = compared.where(F.size("fields") > 0).select(
-                "order_id", "topic", "partition", "offset", "timestamp", *PAYLOAD_FIELDS, "fields"
-            ).persist(StorageLevel.MEMORY_AND_DISK)
+            first = first_by_arrival(valid).select(*STORED_FIELDS).persist(StorageLevel.MEMORY_AND_DISK)
+            held.append(first)
+            existing = store.existing(first.select("order_id"), self.writer, batch_id).withColumn("_stored", F.lit(True))
+            # per order id of the batch: the stored row if there is one, else its first message
+            kept = first.unionByName(existing, allowMissingColumns=True).groupBy("order_id").agg(
+                F.max_by(F.struct(*PAYLOAD_FIELDS), F.coalesce("_stored", F.lit(False))).alias("kept"),
+                F.max("_stored").alias("_stored"),
+            ).select("order_id", "_stored", "kept.*").persist(StorageLevel.MEMORY_AND_DISK)
+            held.append(kept)
+            new = kept.where("_stored is null").select(*STORED_FIELDS)
+            counts["new_orders"] = new.count()
+
+            other = kept.select("order_id", *[F.col(c).alias("k_" + c) for c in PAYLOAD_FIELDS])
+            conflicts = valid.join(other, "order_id").withColumn("fields", differing_fields("", "k_")).where(F.size("fields") > 0)
+            conflicts = conflicts.persist(StorageLevel.MEMORY_AND_DISK)
             held.append(conflicts)
-            conflict_count = conflicts.count()
-            if conflict_count:
-                self.store.write_side("conflicts", conflicts, self.writer, batch_id)
+            counts["conflicts"] = conflicts.count()
+            if counts["conflicts"]:
+                store.write_side("conflicts", conflicts, self.writer, batch_id)
             if self.latest_k:
                 self.refresh_latest(new, batch_id)
             if self.category_deltas:
                 delta = new.groupBy("product_category").agg(
                     F.count(F.lit(1)).alias("orders"), F.sum("total_price").cast("decimal(20,2)").alias("revenue")
                 )
-                self.store.write_side("category_deltas", delta, self.writer, batch_id)
+                store.write_side("category_deltas", delta, self.writer, batch_id)
             if self.customer_hour_deltas:
                 hour = hour_start(F.col("order_timestamp")).alias("hour")
                 delta = new.groupBy("customer_id", hour).agg(
                     F.count(F.lit(1)).alias("orders"), F.sum("total_price").cast("decimal(20,2)").alias("value")
                 )
-                self.store.write_side("customer_hour_deltas", delta, self.writer, batch_id)
-            self._log(batch_id, records, valid_count, records - valid_count, new_count, conflict_count, "stored")
+                store.write_side("customer_hour_deltas", delta, self.writer, batch_id)
+            if counts["new_orders"]:  # last, as a database shows them at once
+                store.write_rows(new, self.writer, batch_id)
+            store.commit(self.writer, batch_id, "stored", counts)
         finally:
             for df in held:
                 df.unpersist()
 
-    def show_preview(self, batch: DataFrame, batch_id: int) -> None:
-        """Print the batch's first 20 rows untruncated and keep them as JSON lines."""
-        from orderflux.operators.contract import wire_columns
-        from orderflux.plans.topic import decoded
-
-        rows = decoded(batch).select(*wire_columns(), F.col("timestamp").alias("kafka_timestamp"))
+    def show_preview(self, checked: DataFrame, batch_id: int) -> None:
+        """Print the batch's first 20 records by arrival, decoded and untruncated, and keep them as JSON lines."""
+        first = checked.orderBy(*arrival()).limit(20).select(*wire_columns(), F.col("timestamp").alias("kafka_timestamp"))
+        rows = self.store.spark.createDataFrame(first.collect(), first.schema).coalesce(1)
         print(f"batch {batch_id}")
         rows.show(20, truncate=False)
-        head = rows.limit(20).select(F.to_json(F.struct("*")).alias("json"))
-        head = head.withColumn("preview_row", F.monotonically_increasing_id().cast("int"))
-        self.store.write_side("preview", head, self.writer, batch_id)
+        lines = rows.select(F.monotonically_increasing_id().cast("int").alias("preview_row"), F.to_json(F.struct("*")).alias("json"))
+        self.store.write_side("preview", lines, self.writer, batch_id)
 
     def refresh_latest(self, new: DataFrame, batch_id: int) -> None:
         """Update the newest-k snapshot from the previous snapshot and this batch's new rows."""
         snaps = self.store.side("latest").where((F.col("writer") == self.writer) & (F.col("batch") < batch_id))
         last = snaps.agg(F.max("batch")).first()[0]
-        if last is None:
-            candidates = self.store.read().select(*STORED_FIELDS)
-        else:
-            candidates = snaps.where(F.col("batch") == last).select(*STORED_FIELDS).unionByName(new.select(*STORED_FIELDS))
+        before = self.store.read() if last is None else snaps.where(F.col("batch") == last)
+        candidates = before.select(*STORED_FIELDS).unionByName(new)
         self.store.write_side("latest", top_k(candidates, self.latest_k, newest_first()), self.writer, batch_id)
 
-    def _log(self, batch_id, records, valid, rejected, new_orders, conflicts, status) -> None:
-        row = self.store.spark.createDataFrame(
-            [(records, valid, rejected, new_orders, conflicts, status)],
-            "records bigint, valid bigint, rejected bigint, new_orders bigint, conflicts bigint, status string",
-        )
-        self.store.write_side("batch_log", row, self.writer, batch_id)
+
+def ingest_quarantined(store: ParquetOrderStore, catalog: DataFrame, **options) -> list[tuple[str, int]]:
+    """Ingest every batch that was saved aside after its write failed; returns their writers and batch ids.
+
+    Each is stored under an identity of its own, ``<writer>-again`` and its batch id, so running this again stores
+    nothing more. The saved records stay where they are. ``options`` are those of :class:`OrderBatchWriter`.
+    """
+    saved = store.side("quarantine")
+    batches = [(row["writer"], row["batch"]) for row in saved.select("writer", "batch").distinct().orderBy("writer", "batch").collect()]
+    for writer, batch in batches:
+        records = saved.where((F.col("writer") == writer) & (F.col("batch") == batch)).drop("error", "writer", "batch")
+        OrderBatchWriter(store, catalog, f"{writer}{AGAIN}", **options).process(records, batch)
+    return batches
 
 
 def ingest_stream(
@@ -217,5 +228,5 @@ def ingest_stream(
 
 def ingest_batch(messages: DataFrame, store: ParquetOrderStore, catalog: DataFrame, writer: str, batch_id: int = 0) -> DataFrame:
     """Ingest a bounded batch of envelopes (a topic replay) as one batch; returns the rows it added."""
-    OrderBatchWriter(store, catalog, writer)(messages, batch_id)
+    OrderBatchWriter(store, catalog, writer).process(messages, batch_id)
     return store.batch_rows(writer, batch_id)

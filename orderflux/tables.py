@@ -1,9 +1,9 @@
-"""Loading the four tables of the order domain from a folder of Parquet files.
+"""Loading the five tables of the order domain from a folder of Parquet files.
 
 ``order_messages`` holds topic envelopes, ``order_store`` the keyed order table
-as it stood before the topic was read, ``product_catalog`` the listed products
-and ``producer_log`` the producer's raw log lines. Each is read as
-``<folder>/<name>.parquet``.
+as it stood before the topic was read, ``product_catalog`` the listed products,
+``producer_log`` the producer's raw log lines and ``ingest_batches`` the batch
+log of the streaming job. Each is read as ``<folder>/<name>.parquet``.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ MESSAGES = "order_messages"
 STORE = "order_store"
 CATALOG = "product_catalog"
 LOG = "producer_log"
+BATCHES = "ingest_batches"
 
 
 def table_path(folder: str, name: str) -> str:
@@ -57,6 +58,10 @@ class OrderTables:
     def log(self) -> DataFrame:
         return self.read(LOG)
 
+    @property
+    def batches(self) -> DataFrame:
+        return self.read(BATCHES)
+
     def messages_path(self) -> str:
         return table_path(self.folder, MESSAGES)
 
@@ -65,7 +70,7 @@ def table_job(fn, *names: str):
     """Wrap ``fn(*tables)`` as ``job(spark, folder)`` that loads the named tables first.
 
     ``names`` are :class:`OrderTables` attributes: ``messages``, ``store``,
-    ``catalog`` or ``log``.
+    ``catalog``, ``log`` or ``batches``.
     """
 
     def run(spark: SparkSession, folder: str) -> DataFrame:

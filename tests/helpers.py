@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import decimal
+import json
 import math
 import os
 
@@ -87,3 +88,24 @@ def assert_same(df, con, sql):
     assert len(got) == len(want), f"{len(got)} rows, reference has {len(want)}"
     for g, w in zip(got, want):
         assert g == w, f"row differs:\n spark {g}\n sql   {w}"
+
+
+# Made-up order messages
+
+T0 = dt.datetime(2025, 2, 1, 12, 0, 0, tzinfo=dt.timezone.utc)
+
+
+def order(n, **change):
+    """The JSON text of a valid order, with some fields changed."""
+    base = {
+        "customer_id": 60000 + n,
+        "order_id": f"ORDER-{n:06d}",
+        "product_name": "Folding Kite",
+        "product_category": "Toys & Games",
+        "unit_price": 100.0,
+        "quantity": 2,
+        "total_price": 200.0,
+        "order_timestamp": "2025-02-01T11:59:00",
+    }
+    base.update(change)
+    return json.dumps(base)

@@ -4,7 +4,6 @@ Each test lands made-up envelope files in a fresh folder, one file per trigger.
 """
 
 import datetime as dt
-import json
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,24 +12,7 @@ from orderflux.schema import ENVELOPE
 from orderflux.sinks.store import ParquetOrderStore
 from orderflux.sources.topic import envelope_stream
 from orderflux.streaming.ingest import OrderBatchWriter, ingest_stream, writer_name
-
-T0 = dt.datetime(2025, 2, 1, 12, 0, 0, tzinfo=dt.timezone.utc)
-
-
-def order(n, **change):
-    base = {
-        "customer_id": 60000 + n,
-        "order_id": f"ORDER-{n:06d}",
-        "product_name": "Folding Kite",
-        "product_category": "Toys & Games",
-        "unit_price": 100.0,
-        "quantity": 2,
-        "total_price": 200.0,
-        "order_timestamp": "2025-02-01T11:59:00",
-    }
-    base.update(change)
-    return json.dumps(base)
-
+from tests.helpers import T0, order
 
 def land(spark, folder, rows):
     """rows: (partition, offset, seconds after T0, payload text)."""
@@ -41,20 +23,6 @@ def land(spark, folder, rows):
     spark.createDataFrame(data, ENVELOPE).coalesce(1).write.mode("append").parquet(folder)
 
 
-@pytest.fixture
-def setup(spark, scratch):
-    catalog = spark.createDataFrame([("Folding Kite", "Toys & Games")], "product_name string, product_category string")
-    base = spark.createDataFrame(
-        [("ORDER-000900", 61000, "Folding Kite", "Toys & Games", 100, 1, 100, dt.datetime(2025, 1, 1))],
-        "order_id string, customer_id int, product_name string, product_category string, unit_price int, quantity int, total_price int, order_timestamp timestamp_ntz",
-    ).select(
-        "order_id", "customer_id", "product_name", "product_category",
-        F.col("unit_price").cast("decimal(10,2)").alias("unit_price"), "quantity",
-        F.col("total_price").cast("decimal(10,2)").alias("total_price"), "order_timestamp",
-    )
-    return {"catalog": catalog, "base": base, "landing": f"{scratch}/landing", "root": f"{scratch}/store", "checkpoint": f"{scratch}/checkpoint"}
-
-
 def run(spark, s, store=None, writer=None):
     store = store or ParquetOrderStore(spark, s["root"], base=s["base"])
     source = envelope_stream(spark, s["landing"], max_files_per_trigger=1)
