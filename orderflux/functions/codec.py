@@ -25,9 +25,31 @@ def payload_text(value: Column | str = "value") -> Column:
     return F.make_valid_utf8(c.cast("string"))
 
 
-def decode(text: Column, schema=WIRE) -> Column:
-    """Lenient decode of JSON text into a struct of the wire fields."""
-    return F.from_json(text, schema)
+def decode(text: Column) -> Column:
+    """Lenient decode of JSON text into a struct of the wire fields.
+
+    ``from_json`` alone turns booleans, objects and arrays in text fields into text, and the strings ``"NaN"`` and
+    ``"Infinity"`` in number fields into numbers. Values that look like such are looked up again with their JSON type,
+    and are null if it is the wrong one. They are rare, so hardly any text is parsed twice.
+    """
+
+    def kind(name: str) -> Column:
+        return F.schema_of_variant(F.from_json(text, f"{name} variant")[name])
+
+    def field(wire: Column, name: str) -> Column:
+        value = wire[name]
+        if name in TEXT_FIELDS:
+            doubtful, right = F.left(value, F.lit(1)).isin("{", "[") | value.isin("true", "false"), kind(name) == "STRING"
+        elif name in NUMBER_FIELDS:
+            doubtful, right = F.isnan(value) | (F.abs(value) == float("inf")), kind(name) != "STRING"
+        else:
+            return value
+        return F.when(~F.coalesce(doubtful, F.lit(False)) | right, value)
+
+    def corrected(wire: Column) -> Column:
+        return F.when(wire.isNotNull(), F.struct(*[field(wire, name).alias(name) for name in WIRE.fieldNames()]))
+
+    return F.transform(F.array(F.from_json(text, WIRE)), corrected)[0]
 
 
 def strict_document(text: Column) -> Column:

@@ -371,4 +371,3 @@ name_category_pairs_job = _job(name_category_pairs, "store")
 order_value_outliers_job = _job(order_value_outliers, "store")
 product_weekly_price_job = _job(product_weekly_price, "store")
 json_round_trip_job = _job(json_round_trip, "store")
-publish_store_as_messages_job = _job(publish_store_as_messages, "store")

@@ -11,8 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderflux.operators.contract import wire_columns
+from orderflux.operators.envelopes import distinct_records
 from orderflux.operators.topk import top_k
-from orderflux.schema import STORED_FIELDS, TOTAL_MONEY
+from orderflux.plans.store import publish_store_as_messages
+from orderflux.plans.topic import decoded
+from orderflux.schema import RECORD_KEY, STORED_FIELDS, TOTAL_MONEY
 from orderflux.session import job_workspace
 from orderflux.sinks.store import ParquetOrderStore
 from orderflux.sources.topic import envelope_batch, envelope_stream
@@ -27,6 +31,7 @@ from orderflux.streaming.monitors import (
 )
 from orderflux.streaming.republish import clean_messages, start_republish
 from orderflux.tables import OrderTables
+from orderflux.topics import FileTopic, KafkaTopic
 
 
 def _finish(query) -> None:
@@ -215,3 +220,32 @@ def stream_clean_republish_job(spark: SparkSession, folder: str) -> DataFrame:
     _finish(q)
     return clean_messages(spark, path).select("key", "value", "topic")
 
+
+def publish_replay(messages: DataFrame, topic: FileTopic | KafkaTopic, work: str) -> DataFrame:
+    """Publish each distinct record to a new ``topic``, replay that as a batch and as a stream, and count what came back.
+
+    One row per distinct value: its decoded fields, the records sent with it, and the records with it that each replay
+    returned. ``work`` is a new folder for the stream's output.
+    """
+    records = distinct_records(messages.select(*RECORD_KEY, "key", "value"))
+    topic.publish(records.select("key", "value", "partition"))
+    sink = topic.stream().select("value").writeStream.format("parquet").option("checkpointLocation", f"{work}/checkpoint")
+    _finish(sink.trigger(availableNow=True).start(f"{work}/streamed"))
+    streamed = messages.sparkSession.read.schema("value binary").parquet(f"{work}/streamed")
+    names = {"published": records, "batch_records": topic.replay(), "stream_records": streamed}
+    tagged = [df.select("value", *[F.lit(int(n == name)).alias(n) for n in names]) for name, df in names.items()]
+    counts = tagged[0].unionByName(tagged[1]).unionByName(tagged[2]).groupBy("value").agg(*[F.sum(n).alias(n) for n in names])
+    return decoded(counts).select("value", *wire_columns(), *names)
+
+
+def publish_replay_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the folder's messages to a topic kept as files and compare both replays with what was sent."""
+    work = job_workspace(spark, "publish_replay")
+    return publish_replay(OrderTables(spark, folder).messages, FileTopic(spark, f"{work}/topic", "orders_replay"), work)
+
+
+def publish_store_as_messages_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the stored orders to a topic kept as files; returns the records that the topic then holds."""
+    topic = FileTopic(spark, f"{job_workspace(spark, 'publish_store_as_messages')}/topic", "orders")
+    topic.publish(publish_store_as_messages(OrderTables(spark, folder).store))
+    return topic.replay().select("key", "value", "topic", "partition")

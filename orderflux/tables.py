@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 MESSAGES = "order_messages"
 STORE = "order_store"
@@ -24,7 +25,7 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def read_or_empty(spark: SparkSession, schema: str, path: str) -> DataFrame:
+def read_or_empty(spark: SparkSession, schema: str | StructType, path: str) -> DataFrame:
     """The Parquet files under ``path``, or no rows while that folder does not exist; any other failure is an error."""
     try:
         return spark.read.schema(schema).parquet(path)

@@ -29,7 +29,7 @@ CASES = [
     ('{"customer_id":3000000000,"order_id":"C"}', ("C", None, None, None), False, None),
     ('{"order_id":5,"unit_price":3,"quantity":2.0}', ("5", None, 3.0, None), False, None),
     ('{"order_id":"D","unit_price":"4.5"}', ("D", None, None, None), False, None),
-    ('{"order_id":"D2","unit_price":"NaN"}', ("D2", None, float("nan"), None), False, None),
+    ('{"order_id":"D2","unit_price":"NaN"}', ("D2", None, None, None), False, None),
     ('{"order_id":"E","extra":{"a":[1,2]}}', ("E", None, None, None), True, None),
     ("{'order_id':'H'}", ("H", None, None, None), False, None),
     ('{"order_id":"I","order_id":"J"}', ("J", None, None, None), False, None),
