@@ -286,6 +286,24 @@ def repeat_customer_rate(store: DataFrame, window_days: int = 30) -> DataFrame:
     )
 
 
+def products_bought_together(store: DataFrame, k: int = 5) -> DataFrame:
+    """Per product, the ``k`` other products that most of its customers also bought, ties by name.
+
+    A customer counts once per pair of products, so one who ordered everything costs as many pairs as there are
+    products, however many orders they placed. Pairs are counted within each task before they are shuffled, and only in
+    one direction.
+    """
+    bought = store.select("customer_id", "product_name").dropna().distinct()
+    other = bought.select("customer_id", F.col("product_name").alias("other_product"))
+    pairs = bought.join(other, "customer_id").where(F.col("product_name") < F.col("other_product"))
+    counts = pairs.groupBy("product_name", "other_product").agg(F.count(F.lit(1)).alias("shared_customers"))
+    ways = F.inline(F.array(*[F.struct(F.col(a).alias("product_name"), F.col(b).alias("other_product"), "shared_customers")
+                              for a, b in (("product_name", "other_product"), ("other_product", "product_name"))]))
+    order = Window.partitionBy("product_name").orderBy(F.desc("shared_customers"), "other_product")
+    ranked = counts.select(ways).withColumn("rank", F.row_number().over(order).cast("int")).where(F.col("rank") <= k)
+    return ranked.select("product_name", "rank", "other_product", "shared_customers")
+
+
 def name_category_pairs(store: DataFrame) -> DataFrame:
     """How often each product name is stored with each category, and that pair's share of the name."""
     pairs = (
@@ -367,6 +385,7 @@ price_band_histogram_job = _job(price_band_histogram, "store")
 weekday_hour_counts_job = _job(weekday_hour_counts, "store")
 first_order_cohorts_job = _job(first_order_cohorts, "store")
 repeat_customer_rate_job = _job(repeat_customer_rate, "store")
+products_bought_together_job = _job(products_bought_together, "store")
 name_category_pairs_job = _job(name_category_pairs, "store")
 order_value_outliers_job = _job(order_value_outliers, "store")
 product_weekly_price_job = _job(product_weekly_price, "store")

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from orderflux.functions.codec import decode, payload_text, strict_document, strict_value
+from orderflux.functions.fields import json_fields
 from orderflux.functions.typing import parse_order_time, stored_columns, to_money
 from orderflux.operators.contract import check_records, wire_columns
 from orderflux.operators.envelopes import distinct_records
 from orderflux.operators.ordered import next_value
-from orderflux.schema import RECORD_KEY, RULES
+from orderflux.schema import RECORD_KEY, RULES, WIRE_FIELDS
 from orderflux.tables import table_job
 
 OFFSETS_PER_BUCKET = 1 << 20
@@ -29,6 +30,18 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     return distinct_records(rows)
 
 
+def message_field_inventory(messages: DataFrame) -> DataFrame:
+    """Per top-level field and JSON type in well-formed messages: records, first and last record time, and whether it is known.
+
+    A name that one object repeats counts under each of its types.
+    """
+    fields = json_fields(payload_text(F.col("value")))
+    records = distinct_records(messages.select(*RECORD_KEY, "timestamp", fields.alias("fields")))
+    return records.select("timestamp", F.inline("fields")).groupBy("field", "type").agg(
+        F.count(F.lit(1)).alias("records"), F.min("timestamp").alias("first_time"), F.max("timestamp").alias("last_time")
+    ).withColumn("known", F.col("field").isin(WIRE_FIELDS))
+
+
 def malformed_messages(messages: DataFrame) -> DataFrame:
     """Records whose value is not a JSON object at all, with the reason.
 
@@ -269,6 +282,7 @@ _job = table_job
 
 
 decode_messages_job = _job(decode_messages, "messages")
+message_field_inventory_job = _job(message_field_inventory, "messages")
 malformed_messages_job = _job(malformed_messages, "messages")
 validate_orders_job = _job(validate_orders, "messages", "catalog")
 rejects_by_rule_job = _job(rejects_by_rule, "messages", "catalog")
