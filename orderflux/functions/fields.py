@@ -9,10 +9,9 @@ from __future__ import annotations
 import json
 
 import pyarrow as pa
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-FIELDS = "array<struct<field:string,type:string>>"
-
 INTEGER, DECIMAL = object(), object()
 
 
@@ -47,8 +46,11 @@ def field_types(text: str | None) -> list[dict[str, str]] | None:
     return [{"field": name, "type": kind} for name, kind in sorted(pairs)]
 
 
-@F.arrow_udf(FIELDS)
-def json_fields(texts: pa.Array) -> pa.Array:
-    """:func:`field_types` of a column of texts."""
+def _batch(texts: pa.Array) -> pa.Array:
     schema = pa.list_(pa.struct([("field", pa.string()), ("type", pa.string())]))
     return pa.array([field_types(text) for text in texts.to_pylist()], schema)
+
+
+def json_fields(text: Column) -> Column:
+    """:func:`field_types` of a column of texts, as an array of structs."""
+    return F.arrow_udf(_batch, "array<struct<field:string,type:string>>")(text)
