@@ -6,7 +6,10 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
+from orderflux.schema import ENVELOPE
 from orderflux.sinks.store import JdbcOrderStore
+from orderflux.streaming.ingest import OrderBatchWriter
+from tests.helpers import T0, order
 
 DDL = (
     'CREATE TABLE ORDERS ("order_id" VARCHAR(50) NOT NULL PRIMARY KEY, "customer_id" INT, '
@@ -61,7 +64,6 @@ def test_filters_reach_the_database(spark, jdbc, capsys):
 def test_stream_into_jdbc_table_once_per_key(spark, jdbc, scratch):
     import json as _json
 
-    from orderflux.schema import ENVELOPE
     from orderflux.sources.topic import envelope_stream
     from orderflux.streaming.ingest import ingest_stream
 
@@ -89,3 +91,26 @@ def test_stream_into_jdbc_table_once_per_key(spark, jdbc, scratch):
     assert got == {"ORDER-000001": 1, "ORDER-000002": 1, "ORDER-000003": 1}
     conflicts = [r["order_id"] for r in jdbc.side("conflicts").collect()]
     assert conflicts == ["ORDER-000002"]
+
+
+def test_a_replayed_batch_reports_the_same_counts(spark, jdbc, setup):
+    """The log can't be written after the rows were inserted; the replay logs what the first attempt would have logged."""
+    messages = spark.createDataFrame([(None, order(n).encode(), "orders", 0, n, T0, 0) for n in range(3)], ENVELOPE)
+    write_side, tries = jdbc.write_side, []
+
+    def fail_once(kind, *args):
+        tries.append(kind)
+        if tries.count("batch_log") == 1 and kind == "batch_log":
+            raise OSError("made-up failure")
+        write_side(kind, *args)
+
+    jdbc.write_side = fail_once
+    writer = OrderBatchWriter(jdbc, setup["catalog"], "w")
+    with pytest.raises(OSError):
+        writer(messages, 0)
+    assert jdbc.read().count() == 3
+    for _ in range(2):
+        writer(messages, 0)
+        assert [(r["new_orders"], r["conflicts"]) for r in jdbc.side("batch_log").collect()] == [(3, 0)]
+    tables = jdbc._reader().option("query", "SELECT TABLENAME AS T FROM SYS.SYSTABLES WHERE TABLETYPE = 'T'").load().collect()
+    assert [r[0] for r in tables] == ["ORDERS"]
