@@ -102,10 +102,11 @@ class ParquetOrderStore:
     def commit(self, writer: str, batch: int, status: str, counts: dict[str, int] | None = None, removed: list[str] | None = None) -> None:
         """Log a batch with its counts, which makes all its outputs visible in one step."""
         names = ["records", "valid", "rejected", "new_orders", "conflicts"]
-        row = [(*[(counts or {}).get(n) for n in names], status, self._written, removed or [])]
+        listed = {"status": status, "added": [*self._written], "removed": removed or []}
         schema = f"{', '.join(n + ' bigint' for n in names)}, {LOG_COLUMNS}"
-        self.write_side("batch_log", self.spark.createDataFrame(row, schema).coalesce(1), writer, batch)
-        self._load_log()
+        row = self.spark.createDataFrame([(*[(counts or {}).get(n) for n in names], *listed.values())], schema)
+        self.write_side("batch_log", row.coalesce(1), writer, batch)
+        self._log[_part(writer, batch)] = Row(**listed)
 
     # Reading
 
