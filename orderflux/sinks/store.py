@@ -184,7 +184,9 @@ class ParquetOrderStore:
         by, path = rows.columns[-1], f"{kind}/part={part}"
         (
             rows.sortWithinPartitions(by, "customer_id" if kind == "orders" else "order_id")
-            .write.mode("overwrite").option("parquet.bloom.filter.enabled#customer_id", str(kind == "orders").lower())
+            .write.mode("overwrite")
+            .option("parquet.bloom.filter.enabled#customer_id", str(kind == "orders").lower())
+            .option("parquet.bloom.filter.adaptive.enabled", "true")  # as large as the file needs, not 1 MB each
             .partitionBy(by).parquet(f"{self.root}/{path}")
         )
         written = self.spark.read.schema(f"{by} string").parquet(f"{self.root}/{path}").select(by).distinct().collect()
