@@ -1,7 +1,7 @@
 """From raw documents to clean ones and their tokens, in five stages over the whole corpus.
 
-Each stage takes the documents that the stage before it kept and gives back those it keeps,
-all columns unchanged; the last gives the tokens. ``run`` writes every stage's result to the
+Each stage takes the documents that the stage before it kept and gives back those it keeps, with
+all columns; only the first changes one, ``lang``. The last gives the tokens. ``run`` writes every stage's result to the
 shared checkpoint folder and reads it again, so a failure costs one stage at most.
 """
 
@@ -15,9 +15,14 @@ from orderflux.llm.common import free_name, read_table, saved
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents in a language; those without a single letter go. The models learn from the languages the rows state."""
+    """Documents in a language, each with the one that its text is predicted to be in; those without a single letter go.
+
+    The models learn from the languages that rows state. A stated language that the text contradicts is replaced and a
+    missing one is filled in. If no row states one, ``lang`` stays null.
+    """
     into = free_name(docs, "language")
-    return language_id.predict(docs, language_id.fit(docs), into=into).where(F.col(into).lang != "und").drop(into)
+    found = language_id.predict(docs.where(language_id.has_letters()), language_id.fit(docs), into=into)
+    return found.withColumn("lang", F.coalesce(F.nullif(F.col(into).lang, F.lit("und")), "lang")).select(*docs.columns)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

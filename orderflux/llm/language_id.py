@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderflux.llm.common import WorkerModel, id_fold, read_table
@@ -164,11 +164,15 @@ def fit(labelled: DataFrame, doc_id: str = "doc_id", text: str = "text", lang: s
     """Count context trees on about ``sample_texts`` whole texts of each language, drawn by a hash of the row's id.
 
     Rows without a language or text teach nothing. The counts come to the driver; their number is bounded by the sample.
+    Rows are drawn where they are read: only the number of texts per language is shuffled, never a text.
     """
     drawn = F.pmod(F.xxhash64(F.col(doc_id)), F.lit(1_000_000))
     rows = labelled.select(F.col(lang).alias("lang"), F.col(text).alias("text"), drawn.alias("draw")).where("lang is not null and text is not null")
-    sizes = rows.groupBy("lang").agg(F.count("*").alias("of"))
-    sample = rows.join(sizes, "lang").where(F.col("draw") * F.col("of") < 1_000_000 * sample_texts).select("lang", F.col("text").cast("binary"))
+    sizes = rows.groupBy("lang").agg(F.count("*").alias("of")).collect()
+    if not sizes:
+        return [], np.empty(0, np.int64), np.empty(0, np.uint64), np.empty(0, np.int64)
+    of = F.create_map(*[F.lit(value) for row in sizes for value in row])[F.col("lang")]
+    sample = rows.where(F.col("draw") * of < 1_000_000 * sample_texts).select("lang", F.col("text").cast("binary"))
     counts = sample.mapInArrow(_gram_counts, "lang string, gram bigint, n bigint").groupBy("lang", "gram").agg(F.sum("n").alias("n")).toArrow()
     langs = sorted(set(counts["lang"].to_pylist()))
     place = {name: i for i, name in enumerate(langs)}
@@ -195,7 +199,12 @@ def predict(docs: DataFrame, model: tuple, text: str = "text", into: str = "lang
     if not model[0]:
         return docs.withColumn(into, unknown)
     found = docs.withColumn(into, cheapest(F.col(text).cast("binary")))
-    return found.withColumn(into, F.when(F.col(text).rlike(r"\p{L}"), F.col(into)).otherwise(unknown))
+    return found.withColumn(into, F.when(has_letters(text), F.col(into)).otherwise(unknown))
+
+
+def has_letters(text: str = "text") -> Column:
+    """Whether a text is in any language at all."""
+    return F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False))
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
