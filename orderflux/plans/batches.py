@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from orderflux.operators.contract import valid_orders
 from orderflux.operators.keyed import first_by_arrival
 from orderflux.operators.offsets import earliest_cover
-from orderflux.schema import STORED_FIELDS
 from orderflux.session import job_workspace
 from orderflux.sinks.store import ParquetOrderStore
 from orderflux.tables import OrderTables, table_job
@@ -92,16 +91,7 @@ def recover_lost_orders(messages: DataFrame, batches: DataFrame, catalog: DataFr
     and adds only ids that the store lacks, so running it again adds nothing.
     """
     lost, _ = lost_orders(messages, batches, catalog)
-    run = store.rows().where(f"writer = '{RECOVERED}'").agg(F.coalesce(F.max("batch") + 1, F.lit(0))).first()[0]
-    store.begin(RECOVERED, run)
-    first = first_by_arrival(lost).select(*STORED_FIELDS).persist()
-    try:
-        held = store.existing(first.select("order_id"), RECOVERED, run).select("order_id")
-        store.write_rows(first.join(held, "order_id", "left_anti"), RECOVERED, run)
-        store.commit(RECOVERED, run, "stored")
-    finally:
-        first.unpersist()
-    return store.batch_rows(RECOVERED, run)
+    return store.add_missing(first_by_arrival(lost), RECOVERED)
 
 
 def lost_order_recovery_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -109,11 +99,7 @@ def lost_order_recovery_job(spark: SparkSession, folder: str) -> DataFrame:
     t = OrderTables(spark, folder)
     store = ParquetOrderStore(spark, f"{job_workspace(spark, 'lost_order_recovery')}/store", base=t.store)
     _, written = lost_orders(t.messages, t.batches, t.catalog)
-    store.begin("ingested", 0)
-    first = first_by_arrival(written).select(*STORED_FIELDS)
-    held = store.existing(first.select("order_id"), "ingested", 0).select("order_id")
-    store.write_rows(first.join(held, "order_id", "left_anti"), "ingested", 0)
-    store.commit("ingested", 0, "stored")
+    store.add_missing(first_by_arrival(written), "ingested")
     return recover_lost_orders(t.messages, t.batches, t.catalog, store)
 
 

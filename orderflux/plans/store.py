@@ -61,8 +61,8 @@ def orders_in_range(store: DataFrame, start: str = RANGE_FROM, end: str = RANGE_
     return store.where(cond).select(*STORED_FIELDS)
 
 
-def store_contract_audit(store: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Stored rows breaking a rule of the contract, with the sorted failed column names."""
+def damaged_orders(store: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Stored rows with a null or breaking a rule of the contract, with ``violations``, the sorted names of these columns."""
     names = catalog.select(F.col("product_name").alias("_n")).distinct().withColumn("_name_ok", F.lit(True))
     cats = catalog.select(F.col("product_category").alias("_c")).distinct().withColumn("_cat_ok", F.lit(True))
     rows = store.join(names, store["product_name"] == names["_n"], "left").join(cats, store["product_category"] == cats["_c"], "left")
@@ -83,7 +83,12 @@ def store_contract_audit(store: DataFrame, catalog: DataFrame) -> DataFrame:
         "order_timestamp": F.col("order_timestamp").isNull(),
     }
     violations = F.array_compact(F.array(*[F.when(failures[c], F.lit(c)) for c in sorted(failures)]))
-    return rows.select("order_id", violations.alias("violations")).where(F.size("violations") > 0)
+    return rows.select(*store.columns, violations.alias("violations")).where(F.size("violations") > 0)
+
+
+def store_contract_audit(store: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Stored rows breaking a rule of the contract, with the sorted failed column names."""
+    return damaged_orders(store, catalog).select("order_id", "violations")
 
 
 def store_daily_counts(store: DataFrame) -> DataFrame:

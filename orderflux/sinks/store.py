@@ -53,6 +53,9 @@ SIDE_SCHEMAS = {
     "preview": "preview_row int, json string",
     "category_deltas": "product_category string, orders bigint, revenue decimal(20,2)",
     "customer_hour_deltas": "customer_id int, hour timestamp_ntz, orders bigint, value decimal(20,2)",
+    "repairs": "topic string, partition int, offset bigint, order_id string, repairs array<string>, added boolean",
+    "corrections": "order_id string, repaired_columns array<string>",
+    "new_ids": "original_id string, order_id string, customer_id int, order_timestamp timestamp_ntz",
 }
 
 # Bounded text types for stage tables, so the database can compare and index them.
@@ -60,6 +63,9 @@ STAGE_TEXT_TYPES = "order_id VARCHAR(50), product_name VARCHAR(255), product_cat
 
 ROWS_SCHEMA = STORED.simpleString()[len("struct<") : -1].replace(":", " ")
 
+#: The two copies of the table: by order date, and by range of ids.
+TABLE_SCHEMAS = {"orders": f"{ROWS_SCHEMA}, {BATCH_COLUMNS}, order_date date", "keys": f"{ROWS_SCHEMA}, id_range string"}
+
 
 class ParquetOrderStore:
     """Keyed order table as Parquet files by order date, with a key index and a batch log. Assumes one writer at a time.
@@ -201,6 +207,47 @@ class ParquetOrderStore:
         rows.write.mode("overwrite").parquet(f"{self.root}/{path}")
         self._written.append(path)
 
+    def next_run(self, writer: str) -> int:
+        """Prepare for the next batch of a writer whose batches are numbered by the log, and return its number."""
+        self.begin(writer, 0)
+        return sum(part.rpartition(".")[0] == writer for part in self._log)
+
+    def add_missing(self, orders: DataFrame, writer: str) -> DataFrame:
+        """Add each of ``orders`` whose id the table lacks, as a batch of its own; returns the added rows. Ids occur once in ``orders``."""
+        run = self.next_run(writer)
+        orders = orders.select(*STORED_FIELDS).persist()
+        try:
+            held = self.existing(orders.select("order_id"), writer, run).select("order_id")
+            self.write_rows(orders.join(held, "order_id", "left_anti"), writer, run)
+            self.commit(writer, run, "stored")
+        finally:
+            orders.unpersist()
+        return self.batch_rows(writer, run)
+
+    def replace_rows(self, rows: DataFrame, writer: str, **sides: DataFrame) -> int:
+        """Put ``rows`` in the place of those with the same ids, and write side outputs, in one step; returns the batch's number.
+
+        Only the order dates and id ranges that hold a replaced row are written again. ``rows`` may be read from this table:
+        replaced files stay where they are and are no longer listed.
+        """
+        run = self.next_run(writer)
+        removed: list[str] = []
+        origin = {"writer": F.lit(writer), "batch": F.lit(run).cast("bigint")}
+        new = {"orders": rows.withColumns({**origin, "order_date": F.to_date("order_timestamp")}), "keys": rows.withColumn("id_range", self.id_range())}
+        for kind, schema in TABLE_SCHEMAS.items():
+            table = self._read(kind, schema)
+            by = table.columns[-1]
+            touched = table.join(rows.select("order_id"), "order_id", "left_semi").select(F.col(by).cast("string")).distinct().collect()
+            names = {f"{by}={NO_VALUE if value is None else value}" for (value,) in touched}
+            old = [folder for folder in self._listed(kind) if folder.rsplit("/", 1)[1] in names]
+            kept = self._read(kind, schema, old).join(rows.select("order_id"), "order_id", "left_anti")
+            self._write_folders(kind, kept.select(*table.columns).unionByName(new[kind].select(*table.columns)).hint("rebalance", by), _part(writer, run))
+            removed += old
+        for kind, side in sides.items():
+            self.write_side(kind, side, writer, run)
+        self.commit(writer, run, "replaced", removed=removed)
+        return run
+
     # Merging
 
     def merge_files(self, rows_per_file: int = ROWS_PER_FILE) -> int:
@@ -213,8 +260,7 @@ class ParquetOrderStore:
         self._load_log()
         run = sum(row["status"] == MERGED for row in self._log.values())
         self._written, removed = [], []
-        schemas = {"orders": f"{ROWS_SCHEMA}, {BATCH_COLUMNS}, order_date date", "keys": f"{ROWS_SCHEMA}, id_range string"}
-        for kind, schema in schemas.items():
+        for kind, schema in TABLE_SCHEMAS.items():
             folders: dict[str, list[str]] = {}
             for folder in self._listed(kind):
                 folders.setdefault(folder.rsplit("/", 1)[1], []).append(folder)
