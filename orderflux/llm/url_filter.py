@@ -8,6 +8,7 @@ Everything runs as DataFrame functions and Spark's own tree learner.
 
 from __future__ import annotations
 
+import json
 import string
 from dataclasses import dataclass
 
@@ -92,7 +93,7 @@ class UrlModel:
         """``urls`` with the features of each as a vector ``into``; unknown suffixes count as blocked half the time."""
         numbers, suffix = free_name(urls, "numbers"), free_name(urls, "suffix")
         known = self.suffixes.select(F.col("suffix").alias(suffix), F.col("blocked_share").alias(f"{suffix}_share"))
-        df = urls.withColumn(suffix, F.substring_index(url_host(F.col(url)), ".", -1)).join(known, suffix, "left")
+        df = urls.withColumn(suffix, F.substring_index(url_host(F.col(url)), ".", -1)).join(F.broadcast(known), suffix, "left")
         features = lexical_features(F.col(url)) | {"suffix": F.coalesce(f"{suffix}_share", F.lit(0.5))}
         df = df.withColumns({f"{numbers}_{k}": v for k, v in features.items()})
         inputs = [f"{numbers}_{k}" for k in features]
@@ -110,19 +111,34 @@ class UrlModel:
 def fit(labelled: DataFrame, sample_urls: int = SAMPLE_URLS) -> UrlModel:
     """Fit the trees on ``url, blocked`` (boolean): at most ``sample_urls`` different rows, the first by a hash of the URL.
 
-    Rows with a null are ignored. Without examples of both kinds there is nothing to tell apart, and the model allows
-    every URL.
+    One half of the sample gives the suffix table, the other half fits the trees, so that they don't trust a suffix more
+    than new URLs bear out. A label that holds for part of a host only says nothing about its suffix; such rows have false
+    in the optional column ``whole_host``. Both kinds weigh the same, however many of each are labelled. Rows with a null are ignored. Without examples of both kinds in the trees' half
+    there is nothing to tell apart, and the model allows every URL.
     """
-    rows = labelled.where("url is not null and blocked is not null").select("url", F.col("blocked").cast("double").alias("label")).distinct()
+    whole = F.col("whole_host") if "whole_host" in labelled.columns else F.lit(True)
+    rows = labelled.where("url is not null and blocked is not null").select("url", F.col("blocked").cast("double").alias("label"), whole.alias("whole")).distinct()
     sample = rows.orderBy(F.xxhash64("url"), "url", "label").limit(sample_urls).persist()
-    if sample.agg(F.count_distinct("label")).first()[0] < 2:
+    try:
+        for_trees = F.pmod(F.xxhash64(F.lit("half"), "url"), F.lit(2)) == 0
+        sizes = {row["label"]: row["count"] for row in sample.where(for_trees).groupBy("label").count().collect()}
+        if len(sizes) < 2:
+            return UrlModel()
+        weight = F.when(F.col("label") == 1, 1 / sizes[1.0]).otherwise(1 / sizes[0.0]) * sum(sizes.values()) / 2
+        suffix = F.substring_index(url_host(F.col("url")), ".", -1).alias("suffix")
+        shares = sample.where(~for_trees & F.col("whole")).groupBy(suffix).agg(((F.sum("label") + 1) / (F.count("*") + 2)).alias("blocked_share"))
+        model = UrlModel(small_table(labelled.sparkSession, {row["suffix"]: row["blocked_share"] for row in shares.collect()}))
+        model.trees = GBTClassifier(maxIter=TREES, maxDepth=DEPTH, seed=1, weightCol="weight").fit(
+            model.described(sample.where(for_trees).withColumn("weight", weight), "url", "features")
+        )
+        return model
+    finally:
         sample.unpersist()
-        return UrlModel()
-    suffix = F.substring_index(url_host(F.col("url")), ".", -1).alias("suffix")
-    model = UrlModel(sample.groupBy(suffix).agg(((F.sum("label") + 1) / (F.count("*") + 2)).alias("blocked_share")))
-    model.trees = GBTClassifier(maxIter=TREES, maxDepth=DEPTH, seed=1).fit(model.described(sample, "url", "features"))
-    sample.unpersist()
-    return model
+
+
+def small_table(spark: SparkSession, shares: dict[str, float]) -> DataFrame:
+    """``suffix, blocked_share`` for each of the suffixes, of which there are no more than sampled URLs."""
+    return spark.range(1).select(F.explode(F.from_json(F.lit(json.dumps(shares)), "map<string,double>")).alias("suffix", "blocked_share"))
 
 
 def judge_urls(pages: DataFrame, url: str = "url", rules: tuple[UrlRule, ...] = RULES, model: UrlModel | None = None) -> DataFrame:
@@ -135,7 +151,8 @@ def judge_urls(pages: DataFrame, url: str = "url", rules: tuple[UrlRule, ...] =
     ruled = pages.withColumns({held["url_host"]: url_host(F.col(url)), held["url_path"]: url_path(F.col(url))})
     ruled = ruled.withColumn(held["url_rule"], matching_rule(F.col(held["url_host"]), F.col(held["url_path"]), rules))
     if model is None:
-        model = fit(ruled.select(F.col(url).alias("url"), (F.col(held["url_rule"]).verdict == "block").alias("blocked")))
+        rule = F.col(held["url_rule"])
+        model = fit(ruled.select(F.col(url).alias("url"), (rule.verdict == "block").alias("blocked"), (F.instr(rule.rule, "/") == F.length(rule.rule)).alias("whole_host")))
     judged = model.blocked(ruled, url, held["url_blocked"])
     results = {
         "host": F.col(held["url_host"]),

@@ -63,6 +63,16 @@ def test_copies_of_a_url_do_not_fill_the_sample(spark):
     assert uf.fit(urls.union(first.crossJoin(spark.range(100)).drop("id")), sample_urls=20).trees is not None
 
 
+def test_a_rule_for_one_path_does_not_decide_its_suffix(spark):
+    """Made-up pages: deep German ones of one host are blocked, short French ones of another suffix allowed."""
+    deep = [f"http://example.com/de/{i}/archive/2020/item?id={i}&ref=7" for i in range(300)]
+    short = [f"http://site{i}.org/fr/" for i in range(300)]
+    asked = ["http://other.com/en/", "http://other.com/en/4/archive/2020/item?id=4&ref=7", "http://a.org/en/", "http://example.org/en/5/archive/2020/item?id=5&ref=7"]
+    pages = spark.createDataFrame([(u,) for u in deep + short + asked], "url string")
+    got = {r["url"]: r["verdict"] for r in uf.judge_urls(pages).collect()}
+    assert [got[u] for u in asked] == ["allow", "block", "allow", "block"]
+
+
 def test_report_judges_every_page(spark):
     folder = data_dir("sf0.001")
     out = uf.page_verdicts(spark, folder)
