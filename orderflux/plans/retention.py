@@ -14,6 +14,9 @@ from orderflux.session import job_workspace
 from orderflux.sources.topic import envelope_stream
 from orderflux.tables import OrderTables, read_or_empty
 
+#: Micro-batches in which an archive takes in a backlog of files.
+BACKLOG_BATCHES = 4
+
 #: A customer's id in the text of a message, readable as JSON or not.
 CUSTOMER_IN_TEXT = r"""(?i)customer_id[\s"']*:[\s"']*([0-9]+)"""
 
@@ -85,9 +88,18 @@ def customer_erasure_job(spark: SparkSession, folder: str, customers: Iterable[i
     return erase_customers(t.store, t.messages, customers, job_workspace(spark, "customer_erasure"))
 
 
+def files_per_batch(files: int, batches: int = BACKLOG_BATCHES) -> int:
+    """How many of a backlog's files a micro-batch takes, so that their number does not grow with the backlog.
+
+    A batch looks its records up in the days it touches. Files of a backlog may touch any day, so with a fixed number
+    of files per batch the archive would be read, and every day get a file, once per so many files.
+    """
+    return max(1, -(-files // batches))
+
+
 def topic_archive_job(spark: SparkSession, folder: str) -> DataFrame:
-    """The archive after streaming the whole topic into it, one file per micro-batch."""
-    work = job_workspace(spark, "topic_archive")
-    source = envelope_stream(spark, OrderTables(spark, folder).messages_path(), 1)
+    """The archive after streaming the whole topic into it in a few micro-batches."""
+    work, t = job_workspace(spark, "topic_archive"), OrderTables(spark, folder)
+    source = envelope_stream(spark, t.messages_path(), files_per_batch(len(t.messages.inputFiles())))
     archive_topic(source, f"{work}/archive", f"{work}/checkpoint")
     return read_archive(spark, f"{work}/archive")

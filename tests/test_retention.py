@@ -5,6 +5,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+from orderflux.plans import retention
 from orderflux.plans.retention import archive_topic, erase_customers, read_archive
 from orderflux.sources.topic import envelope_stream
 from orderflux.tables import OrderTables
@@ -49,3 +50,13 @@ def test_archive_holds_each_record_once(spark, scratch):
     for checkpoint in ("one", "two"):  # a restart, and the same records read anew
         archive_topic(envelope_stream(spark, landing, 2), archive, f"{scratch}/{checkpoint}")
         assert same(read_archive(spark, archive).drop("record_date")) == want
+
+
+def test_number_of_batches_does_not_grow_with_the_backlog(spark, scratch, monkeypatch):
+    """A topic in many files, each with records of every day."""
+    records = OrderTables(spark, data_dir("odd")).messages
+    records.repartition(12).write.parquet(f"{scratch}/order_messages.parquet")
+    sizes, archive_batch = [], retention.archive_batch
+    monkeypatch.setattr(retention, "archive_batch", lambda batch, archive: (sizes.append(batch.count()), archive_batch(batch, archive)))
+    assert same(retention.topic_archive_job(spark, scratch).drop("record_date")) == same(records.distinct())
+    assert 1 < len(sizes) <= retention.BACKLOG_BATCHES and sum(sizes) == records.count()
