@@ -1,13 +1,16 @@
 """Publishing to a topic and reading it back; all messages are made up."""
 
 from collections import Counter
+from glob import glob
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from orderflux.functions.codec import decode
 from orderflux.plans.streams import publish_replay_job, publish_store_as_messages_job
 from orderflux.schema import RECORD_KEY, WIRE_FIELDS
 from orderflux.tables import OrderTables
+from orderflux.sinks.topic import write_envelopes
 from orderflux.topics import FileTopic
 from tests.helpers import data_dir
 
@@ -57,3 +60,10 @@ def test_wrong_json_types_decode_to_null(spark):
     for t, w in df.collect():
         order_id, price, quantity = (None, None, None) if w is None else (w["order_id"], w["unit_price"], w["quantity"])
         assert (order_id, None if price is None else str(price), quantity) == cases[t], t
+
+
+def test_a_large_landed_file_splits_into_many_tasks(spark, scratch):
+    rows = spark.range(100_000).select(F.concat_ws("", *[F.sha2(F.concat("id", F.lit(f"-{i}")), 512) for i in range(5)]).cast("binary").alias("value"))
+    write_envelopes(rows.coalesce(1), f"{scratch}/landed")
+    (file,) = glob(f"{scratch}/landed/*.parquet")
+    assert pq.ParquetFile(file).metadata.num_row_groups >= 3
