@@ -77,11 +77,15 @@ def record_to_store_latency(messages: DataFrame, batches: DataFrame) -> DataFram
     return days.join(percentiles, "day", "left").select("day", "records", "unwritten", "median_seconds", "p95_seconds", "max_seconds")
 
 
-def lost_orders(messages: DataFrame, batches: DataFrame, catalog: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Valid orders of records that no confirmed batch wrote, and of those that one did, with their arrival."""
+def placed_orders(messages: DataFrame, batches: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Valid orders with their arrival and ``written_at``, when a confirmed batch first wrote the record; null if none did."""
     valid = valid_orders(messages, catalog).distinct()
-    placed = earliest_cover(valid, written_ranges(batches), into="_written_at", positions=messages)
-    return placed.where("_written_at is null").drop("_written_at"), placed.where("_written_at is not null").drop("_written_at")
+    return earliest_cover(valid, written_ranges(batches), into="written_at", positions=messages)
+
+
+def add_lost_orders(placed: DataFrame, store: ParquetOrderStore) -> DataFrame:
+    """Append those of :func:`placed_orders` that no batch wrote and ``store`` lacks; returns the rows that were added."""
+    return store.add_missing(first_by_arrival(placed.where("written_at is null")), RECOVERED)
 
 
 def recover_lost_orders(messages: DataFrame, batches: DataFrame, catalog: DataFrame, store: ParquetOrderStore) -> DataFrame:
@@ -90,17 +94,22 @@ def recover_lost_orders(messages: DataFrame, batches: DataFrame, catalog: DataFr
     An order is lost if it is only in records of batches whose write failed, or of none. Each run is a batch of its own
     and adds only ids that the store lacks, so running it again adds nothing.
     """
-    lost, _ = lost_orders(messages, batches, catalog)
-    return store.add_missing(first_by_arrival(lost), RECOVERED)
+    return add_lost_orders(placed_orders(messages, batches, catalog), store)
 
 
 def lost_order_recovery_job(spark: SparkSession, folder: str) -> DataFrame:
-    """The orders that recovery adds to a table holding the stored orders and those of all written records."""
+    """The orders that recovery adds to a table holding the stored orders and those of all written records.
+
+    Messages are decoded and matched with the batch log once for both.
+    """
     t = OrderTables(spark, folder)
     store = ParquetOrderStore(spark, f"{job_workspace(spark, 'lost_order_recovery')}/store", base=t.store)
-    _, written = lost_orders(t.messages, t.batches, t.catalog)
-    store.add_missing(first_by_arrival(written), "ingested")
-    return recover_lost_orders(t.messages, t.batches, t.catalog, store)
+    placed = placed_orders(t.messages, t.batches, t.catalog).persist()
+    try:
+        store.add_missing(first_by_arrival(placed.where("written_at is not null")), "ingested")
+        return add_lost_orders(placed, store)
+    finally:
+        placed.unpersist()
 
 
 stream_ingest_rates_job = table_job(stream_ingest_rates, "batches")
