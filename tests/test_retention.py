@@ -1,5 +1,6 @@
 """Erasure and archive on the tables with odd rows, against plain Python."""
 
+import datetime as dt
 import re
 from collections import Counter
 
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 
 from orderflux.plans import retention
 from orderflux.plans.retention import archive_topic, erase_customers, read_archive
+from orderflux.schema import ENVELOPE
 from orderflux.sources.topic import envelope_stream
 from orderflux.tables import OrderTables
 from tests.helpers import T0, data_dir
@@ -53,8 +55,9 @@ def test_archive_holds_each_record_once(spark, scratch):
 
 
 def test_number_of_batches_does_not_grow_with_the_backlog(spark, scratch, monkeypatch):
-    """A topic in many files, each with records of every day."""
-    records = OrderTables(spark, data_dir("odd")).messages
+    """A made-up topic in many files, each with records of every day."""
+    rows = [(None, b"%d" % i, "orders", 0, i % 50, T0 + dt.timedelta(days=i % 5), 0) for i in range(100)]
+    records = spark.createDataFrame(rows, ENVELOPE).withColumn("value", F.col("offset").cast("string").cast("binary"))
     records.repartition(12).write.parquet(f"{scratch}/order_messages.parquet")
     sizes, archive_batch = [], retention.archive_batch
     monkeypatch.setattr(retention, "archive_batch", lambda batch, archive: (sizes.append(batch.count()), archive_batch(batch, archive)))
